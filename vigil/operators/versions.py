@@ -122,3 +122,26 @@ def exact_duplicate_reports(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG
     """
     groups = reports.groupBy(*[F.col(f"`{c}`") for c in reports.columns]).agg(F.count(F.lit(1)).alias("copies"))
     return groups.where(F.col("copies") > 1).select(cfg.id_col, cfg.file_col, cfg.version_col, "copies")
+
+
+def current_values(
+    reports_with_arrival: DataFrame,
+    values: dict,
+    cfg: CaseConfig = DEFAULT_CONFIG,
+    exclude_bad: bool = True,
+) -> DataFrame:
+    """``(id, value columns...)`` taken from each case's current row.
+
+    ``values`` maps output names to Columns over a report row. Only those
+    values travel through the aggregation, not the whole row. With
+    ``exclude_bad``, cases with a contradictory drug in any row are left out.
+    """
+    drugs = F.col(f"{cfg.patient_col}.{cfg.drug_list}")
+    payload = F.struct(*[col.alias(name) for name, col in values.items()])
+    picked = reports_with_arrival.groupBy(cfg.id_col).agg(
+        F.max_by(payload, version_order(cfg)).alias("_current"),
+        F.max(report_has_contradiction(drugs, cfg.product_col, cfg.bad_case_minimums)).alias("_bad"),
+    )
+    if exclude_bad:
+        picked = picked.where(~F.col("_bad"))
+    return picked.select(cfg.id_col, *[F.col(f"_current.{name}").alias(name) for name in values])

@@ -8,6 +8,7 @@ folder (``spark.checkpoint.dir``), in a fresh folder per run.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,17 +17,21 @@ from vigil.functions.arrays import first_element, list_length
 from vigil.functions.dates import parse_report_date
 from vigil.functions.keys import child_key
 from vigil.functions.numeric import round_half_even, text_number
-from vigil.functions.text import unknown_to_null
-from vigil.operators import nested, summaries
+from vigil.functions.text import normal_code, unknown_to_null
+from vigil.operators import components, model, nested, quality, signals, sketches, summaries
 from vigil.operators.cleaning import cardinality_filter, number_in_group, rank_in_group
 from vigil.operators.profiles import attach_outcome as join_outcome
-from vigil.operators.profiles import exclude_bad_cases as anti_join_bad
 from vigil.operators.profiles import feature_catalog as catalog_frame
+from vigil.operators.profiles import feature_values, value_text
+from vigil.operators.versions import current_cases, current_values
 from vigil.operators.versions import death_flag_revisions as flag_revisions
 from vigil.operators.versions import exact_duplicate_reports as identical_rows
 from vigil.operators.versions import latest_report_versions as latest_versions
 from vigil.plans.case_tables import flat_drugs, flat_reactions
+from vigil.plans.case_tables import patients_table as patients_table_of
+from vigil.plans import loads
 from vigil.plans.context import CaseData
+from vigil.sources import documents, store
 from vigil.sources.tables import year_scan as scan_year
 
 CFG = DEFAULT_CONFIG
@@ -315,3 +320,255 @@ def death_flag_revisions(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_reports(spark: SparkSession, root: str) -> DataFrame:
     """Report rows stored more than once with identical content."""
     return identical_rows(CaseData(spark, root).reports, CFG)
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def date_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the three report dates parse: full, month only, invalid or missing."""
+    return quality.date_quality_report(CaseData(spark, root).reports, CFG)
+
+
+def column_null_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of every column of the four case tables."""
+    return quality.column_null_rates(CaseData(spark, root).tables.as_dict())
+
+
+def manifest_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Each export file's claimed result count against the rows loaded from it."""
+    data = CaseData(spark, root)
+    return quality.manifest_reconciliation(data.manifest, data.reports, CFG)
+
+
+def late_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows carried by a file of a later year than they were received."""
+    return quality.late_reports(CaseData(spark, root).reports_with_arrival, CFG)
+
+
+def redelivery_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Export paths delivered more than once: the kept delivery and the rows of the dropped ones."""
+    data = CaseData(spark, root)
+    return quality.redelivery_dedupe(data.manifest, data.reports, CFG)
+
+
+def text_variant_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Reaction terms that differ only in letter case or spacing."""
+    return quality.text_variant_terms(flat_reactions(CaseData(spark, root).reports, CFG), CFG.reaction_order_col)
+
+
+def bad_case_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reports per data year that contain a contradictory drug."""
+    return quality.bad_case_rate_by_year(CaseData(spark, root).reports_with_arrival, CFG)
+
+
+# --- case analytics --------------------------------------------------------
+
+
+def _current(spark, root, values, exclude_bad=True):
+    return current_values(CaseData(spark, root).reports_with_arrival, values, CFG, exclude_bad)
+
+
+def death_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Cases, deaths and death rate per normalised country over current, non-contradictory cases."""
+    cases = _current(spark, root, {"country": signals.country_code(CFG), "died": signals.death_flag(CFG)})
+    return signals.death_rate_by_country(cases)
+
+
+def age_in_years_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and deaths per ten-year onset-age band, ages converted to years by their unit."""
+    cases = _current(spark, root, {"age_years": signals.onset_age_years(CFG), "died": signals.death_flag(CFG)})
+    return signals.age_band_profile(cases)
+
+
+def polypharmacy_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Reports and deaths by the number of drugs a current case lists (bad cases included)."""
+    drugs = F.col(f"{CFG.patient_col}.{CFG.drug_list}")
+    count = F.coalesce(F.size(drugs), F.lit(0)).cast("int")
+    count = F.when(drugs.isNull(), F.lit(0)).otherwise(count)
+    cases = _current(spark, root, {"drug_count": count, "died": signals.death_flag(CFG)}, exclude_bad=False)
+    return signals.polypharmacy_distribution(cases)
+
+
+def _brand_term_cases(spark, root):
+    return _current(spark, root, {"brands": signals.brand_set(CFG), "terms": signals.term_set(CFG)})
+
+
+def drug_reaction_signals(spark: SparkSession, root: str, min_cases: int = 3) -> DataFrame:
+    """PRR and ROR of each brand and reaction-term pair over current, non-contradictory cases."""
+    cases = _brand_term_cases(spark, root)
+    total = cases.count()
+    return signals.drug_reaction_signals(cases, total, min_cases)
+
+
+def top_reactions_per_drug(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k reaction terms most often reported with each brand."""
+    return signals.top_reactions_per_drug(_brand_term_cases(spark, root), k)
+
+
+def reaction_cooccurrence(spark: SparkSession, root: str, min_cases: int = 5) -> DataFrame:
+    """Pairs of reaction terms reported together in at least ``min_cases`` cases."""
+    cases = _current(spark, root, {"terms": signals.term_set(CFG)})
+    return signals.reaction_cooccurrence(cases, min_cases)
+
+
+def feature_death_information(spark: SparkSession, root: str) -> DataFrame:
+    """Mutual information between each patient feature and the death flag."""
+    data = CaseData(spark, root)
+    current = current_cases(data.reports_with_arrival, CFG, exclude_bad=True).drop("arrived_at", "data_year")
+    patients = patients_table_of(current, CFG)
+    features = [f for f in data.profiler.features()["patients"] if f != CFG.outcome_col]
+    marked = patients.withColumn("died", signals.death_flag(CFG))
+    long = feature_values(marked, features, keep=[ID, "died"])
+    return signals.mutual_information(long.select("feature", "value", "died"))
+
+
+def profile_by_year(spark: SparkSession, root: str, feature: str = "occurcountry") -> DataFrame:
+    """Patient-feature profile split by the year each report row was received."""
+    patients = CaseData(spark, root).profiler.patients
+    died = signals.death_flag(CFG)
+    rows = patients.select(
+        ID, F.year("receivedate").cast("int").alias("receive_year"), value_text(patients, feature).alias("value"), died.alias("_died")
+    )
+    per_id = rows.groupBy("receive_year", "value", ID).agg(F.max("_died").alias("_died"))
+    return per_id.groupBy("receive_year", "value").agg(
+        F.count(F.lit(1)).alias("cases"), F.sum("_died").cast("long").alias("deaths")
+    )
+
+
+# --- raw export documents --------------------------------------------------
+
+
+def explode_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One row per results element of each complete raw export document."""
+    split = documents.split_documents(CaseData(spark, root).raw_exports)
+    elements = documents.document_elements(split)
+    return elements.select(
+        "file_id", F.col("position").cast("int"), F.get_json_object("element", f"$.{ID}").alias(ID)
+    )
+
+
+def malformed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Raw export files whose body is not one complete JSON document, with the reason."""
+    split = documents.split_documents(CaseData(spark, root).raw_exports)
+    return split.where(F.col("status") == "rejected").select("file_id", "file_path", "reason", "byte_length")
+
+
+def json_scan(spark: SparkSession, root: str, mode: str = "PERMISSIVE") -> DataFrame:
+    """Report rows of the complete raw documents, parsed with the declared schema.
+
+    ``mode="FAILFAST"`` fails on the first damaged document instead.
+    """
+    rows = documents.scan_documents(CaseData(spark, root).raw_exports, mode=mode)
+    return rows.select("file_id", ID, "occurcountry", "receivedate")
+
+
+def raw_json_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the raw documents, quarantine bad files and elements, store the good reports."""
+    return loads.ingest_documents(spark, CaseData(spark, root).raw_exports, store.run_folder(spark, "raw_json_ingest"), CFG)
+
+
+# --- stored tables ---------------------------------------------------------
+
+
+def full_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and overwrite the four stored tables from all reports; stored row counts."""
+    return loads.full_reload(spark, CaseData(spark, root).reports, store.run_folder(spark, "full_reload"), CFG)
+
+
+def batch_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the four tables one data-year batch at a time into batch-partitioned storage."""
+    data = CaseData(spark, root)
+    return loads.batch_load(spark, data.reports, data.manifest, store.run_folder(spark, "batch_load"), cfg=CFG)
+
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Store the four tables, then read them back in parallel: rows and distinct report ids."""
+    folder = store.run_folder(spark, "table_scan")
+    loads.full_reload(spark, CaseData(spark, root).reports, folder, CFG)
+    return loads.table_scan(spark, folder, CFG)
+
+
+def profile_build(spark: SparkSession, root: str) -> DataFrame:
+    """Store the tables, the long profile and the feature summary; returns the stored profile."""
+    return loads.build_profiles(spark, CaseData(spark, root).reports, store.run_folder(spark, "profile_build"), CFG)
+
+
+def jdbc_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the four tables in an embedded database through JDBC; counts read back."""
+    url = store.embedded_derby_url()
+    return loads.jdbc_reload(spark, CaseData(spark, root).reports, url, dict(store.DERBY_PROPERTIES), CFG)
+
+
+def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
+    """First data year overwrites the database tables, later years append; counts read back."""
+    data = CaseData(spark, root)
+    url = store.embedded_derby_url()
+    return loads.jdbc_batches(spark, data.reports, data.manifest, url, dict(store.DERBY_PROPERTIES), cfg=CFG)
+
+
+def quarterly_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the newest raw deliveries into the stored one-row-per-case current table."""
+    data = CaseData(spark, root)
+    folder = store.run_folder(spark, "quarterly_merge")
+    arrivals = data.manifest.select(F.col("file_id").alias(CFG.file_col), "arrived_at")
+    base = loads.merge_current(None, loads.merge_candidates(data.reports, arrivals, CFG))
+    store.write_parquet(base, f"{folder}/current_1")
+    split = documents.split_documents(data.raw_exports)
+    elements = documents.document_elements(split).where(F.get_json_object("element", f"$.{ID}").isNotNull())
+    raw_reports = documents.reports_from_documents(elements, CFG)
+    raw_arrivals = data.raw_exports.select(F.col("file_id").alias(CFG.file_col), F.col("received_at").alias("arrived_at"))
+    merged = loads.merge_current(
+        store.read_stored(spark, folder, "current_1"), loads.merge_candidates(raw_reports, raw_arrivals, CFG)
+    )
+    store.write_parquet(merged, f"{folder}/current_2")
+    return store.read_stored(spark, folder, "current_2").select(*loads.CURRENT_COLUMNS)
+
+
+# --- sketches, graphs and models -------------------------------------------
+
+
+def approx_distinct_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct reports per exact occurrence country, estimated with mergeable per-file sketches."""
+    reports = CaseData(spark, root).reports
+    sketches_ = sketches.distinct_sketches(reports, "occurcountry", ID, CFG.file_col)
+    merged = sketches.merge_distinct_sketches(sketches_, "occurcountry")
+    return merged.select(F.col("occurcountry").alias("value"), F.col("estimate").alias("cases_estimate"))
+
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of onset age in years per country."""
+    cases = _current(spark, root, {"country": signals.country_code(CFG), "age_years": signals.onset_age_years(CFG)})
+    return sketches.approx_quantiles(cases, "country", "age_years", (0.5, 0.9))
+
+
+def heavy_hitter_brands(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    """Brands that make up at least ``share`` of all drug elements, with their counts."""
+    drugs = flat_drugs(CaseData(spark, root).reports, CFG)
+    brands = drugs.select(normal_code(first_element("brand_name")).alias("brand"))
+    total = brands.count()
+    return sketches.heavy_hitters(brands, "brand", total, share)
+
+
+def duplicate_case_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Cases linked as duplicates, transitively, with their group id and size."""
+    store.ensure_checkpoint_dir(spark)
+    return components.duplicate_case_groups(CaseData(spark, root).reports, CFG)
+
+
+def _model_inputs(spark, root):
+    data = CaseData(spark, root)
+    frame = model.model_frame(data.current, CFG).persist(StorageLevel.MEMORY_AND_DISK)
+    return frame, model.fit_death_model(frame)
+
+
+def death_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Death probability of every current, non-contradictory case from a model trained off the holdout."""
+    frame, fitted = _model_inputs(spark, root)
+    return model.score_cases(fitted, frame, CFG)
+
+
+def death_risk_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Model features ranked by how much they move the learned death risk."""
+    frame, fitted = _model_inputs(spark, root)
+    return model.model_drivers(spark, fitted, frame)
