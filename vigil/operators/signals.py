@@ -126,10 +126,10 @@ def mutual_information(long: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.sum("died").cast("long").alias("_n1")
     )
     totals = per_value.groupBy("feature").agg(
-        F.sum("_n").alias("_N"), F.sum("_n1").alias("_N1"), F.count(F.lit(1)).alias("distinct_values")
+        F.sum("_n").alias("_cases_all"), F.sum("_n1").alias("_deaths_all"), F.count(F.lit(1)).alias("distinct_values")
     )
     joined = per_value.join(totals, on="feature", how="inner")
-    n, n1, N, N1 = (F.col(c).cast("double") for c in ("_n", "_n1", "_N", "_N1"))
+    n, n1, N, N1 = (F.col(c).cast("double") for c in ("_n", "_n1", "_cases_all", "_deaths_all"))
     n0, N0 = n - n1, N - N1
 
     def term(nvy, ny):
