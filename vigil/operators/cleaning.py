@@ -53,15 +53,19 @@ def rank_in_group(
     group_col: str,
     order_col: str,
     out_col: str = "index",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the SQL ``rank()`` of each row within ``group_col`` by ``order_col``.
 
     Ascending in byte order, nulls first; equal values share a rank and the
     next rank skips (1, 1, 3). Equivalent to
     ``rank() over (partition by group order by value asc nulls first)``
-    but skew-safe (see the module note).
+    but skew-safe (see the module note). ``keys`` may supply the
+    ``(group, order value)`` rows from a narrower projection of the same
+    source (one row per row of ``df``), so counting reads fewer columns.
     """
-    counts = df.groupBy(group_col, order_col).agg(F.count(F.lit(1)).alias("_rows"))
+    keys = df.select(group_col, order_col) if keys is None else keys
+    counts = keys.groupBy(group_col, order_col).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group_col).orderBy(F.col(order_col).asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -12,7 +12,7 @@ pruning keeps, for example, the drug lists out of the patients scan).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,10 +65,23 @@ def clean_drugs(drugs: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame
     return cleaned
 
 
+def drug_order_keys(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(id, first brand name)`` per drug element, reading only the brand lists."""
+    brands = F.col(f"{cfg.patient_col}.{cfg.drug_list}.{cfg.product_col}.{cfg.drug_order_col}")
+    firsts = F.transform(brands, lambda names: first_element(names))
+    return reports.select(cfg.id_col, F.explode(firsts).alias(cfg.drug_order_col))
+
+
+def reaction_order_keys(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(id, term)`` per reaction element, reading only the terms."""
+    terms = F.col(f"{cfg.patient_col}.{cfg.reaction_list}.{cfg.reaction_order_col}")
+    return reports.select(cfg.id_col, F.explode(terms).alias(cfg.reaction_order_col))
+
+
 def drugs_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = ()) -> DataFrame:
     """Cleaned, keyed drug rows: ``index`` ranks by first brand name within the report id."""
     cleaned = clean_drugs(flat_drugs(reports, cfg, source_cols), cfg)
-    ranked = rank_in_group(cleaned, cfg.id_col, cfg.drug_order_col, "index")
+    ranked = rank_in_group(cleaned, cfg.id_col, cfg.drug_order_col, "index", keys=drug_order_keys(reports, cfg))
     keyed = ranked.withColumn("drug_key", child_key(F.col(cfg.id_col), F.col("index")))
     order = [c for c in cleaned.columns] + ["index", "drug_key"]
     return keyed.select(*order)
@@ -77,7 +90,7 @@ def drugs_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_col
 def reactions_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = ()) -> DataFrame:
     """Keyed reaction rows: ``index`` ranks by term within the report id."""
     flat = flat_reactions(reports, cfg, source_cols)
-    ranked = rank_in_group(flat, cfg.id_col, cfg.reaction_order_col, "index")
+    ranked = rank_in_group(flat, cfg.id_col, cfg.reaction_order_col, "index", keys=reaction_order_keys(reports, cfg))
     keyed = ranked.withColumn("reaction_key", child_key(F.col(cfg.id_col), F.col("index")))
     return keyed.select(*flat.columns, "index", "reaction_key")
 
@@ -93,29 +106,40 @@ def list_counts(drugs: DataFrame, names: dict) -> DataFrame:
     return drugs.withColumns({out: list_length(F.col(src)) for out, src in names.items()})
 
 
-@dataclass
 class CaseTables:
-    """The four case tables over one set of report rows."""
+    """The four case tables over one set of report rows, each built on first use.
+
+    PySpark analyses every DataFrame as it is built, so building only the
+    tables a job touches keeps its planning time small.
+    """
+
+    def __init__(self, reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG):
+        self.reports = reports
+        self.cfg = cfg
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        return patients_table(self.reports, self.cfg)
+
+    @cached_property
+    def drugs(self) -> DataFrame:
+        return drugs_table(self.reports, self.cfg)
+
+    @cached_property
+    def reactions(self) -> DataFrame:
+        return reactions_table(self.reports, self.cfg)
+
+    @cached_property
+    def badcases(self) -> DataFrame:
+        return bad_cases_table(self.reports, self.cfg)
 
-    patients: DataFrame
-    drugs: DataFrame
-    reactions: DataFrame
-    badcases: DataFrame
+    def __getitem__(self, name: str) -> DataFrame:
+        return getattr(self, name)
 
     def as_dict(self) -> dict:
-        return {
-            "patients": self.patients,
-            "drugs": self.drugs,
-            "reactions": self.reactions,
-            "badcases": self.badcases,
-        }
+        return {name: self[name] for name in ("patients", "drugs", "reactions", "badcases")}
 
 
 def build_case_tables(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> CaseTables:
-    """All four tables over ``reports`` (lazy; nothing runs until an action)."""
-    return CaseTables(
-        patients=patients_table(reports, cfg),
-        drugs=drugs_table(reports, cfg),
-        reactions=reactions_table(reports, cfg),
-        badcases=bad_cases_table(reports, cfg),
-    )
+    """All four tables over ``reports`` (lazy; each is planned when first used)."""
+    return CaseTables(reports, cfg)

@@ -39,7 +39,7 @@ class CaseData:
 
     @cached_property
     def profiler(self) -> Profiler:
-        return Profiler(self.tables.as_dict(), self.cfg)
+        return Profiler(self.tables, self.cfg)
 
     @cached_property
     def reports_with_arrival(self) -> DataFrame:

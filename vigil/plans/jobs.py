@@ -205,7 +205,7 @@ def exclude_bad_cases(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The profiled features of each entity table."""
-    return catalog_frame(spark, CaseData(spark, root).tables.as_dict(), CFG)
+    return catalog_frame(spark, CaseData(spark, root).tables, CFG)
 
 
 def patient_features(spark: SparkSession, root: str) -> DataFrame:
