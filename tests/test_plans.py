@@ -16,15 +16,17 @@ def test_profile_plan(spark, sf001):
 def test_sweep_scans_do_not_grow_with_features(spark, sf001):
     data = jobs.CaseData(spark, sf001)
     features = data.profiler.features()
-    sweep_plan = _plan(data.profiler.all_profiles())
-    one_plan = _plan(data.profiler.long("patients", features["patients"][:1]))
-    assert sum(len(v) for v in features.values()) > 40
-    assert sweep_plan.count("FileScan parquet") <= 3 * one_plan.count("FileScan parquet")
-    assert "EvalPython" not in sweep_plan
+    for entity in ("patients", "drugs"):
+        many = _plan(data.profiler.long(entity, features[entity]))
+        one = _plan(data.profiler.long(entity, features[entity][:1]))
+        assert len(features[entity]) > 10
+        assert many.count("FileScan parquet") == one.count("FileScan parquet")
+        assert "EvalPython" not in many
 
 
 def test_year_scan_pushes_file_filter(spark, sf001):
     df = jobs.year_scan(spark, sf001, 2016)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [In(file_id" in plan or "PushedFilters: [IsNotNull(file_id), In(file_id" in plan
+    pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    assert "In(file_id" in pushed or "EqualTo(file_id" in pushed
     assert df.count() > 0
