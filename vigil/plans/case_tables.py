@@ -23,7 +23,7 @@ from vigil.functions.dates import parse_report_date
 from vigil.functions.keys import child_key
 from vigil.functions.text import unknown_to_null
 from vigil.operators.cleaning import cardinality_filter, rank_in_group
-from vigil.operators.nested import explode_children, flatten_nested
+from vigil.operators.nested import explode_children, flatten_nested, rebalance_exploded
 
 
 def patients_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -39,11 +39,14 @@ def flat_drugs(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols
 
     Product lists stay lists; nothing is cleaned yet. ``source_cols`` may name
     report columns (``file_id``) and ``position``, the element's list index.
+    A report row may carry hundreds of drugs and a file may be one huge row
+    group, so the exploded rows are rebalanced by report id (hot ids split
+    by adaptive execution) before any further work.
     """
     keep = [cfg.id_col] + [c for c in source_cols if c != "position"]
     elements = explode_children(reports, f"{cfg.patient_col}.{cfg.drug_list}", keep=keep, element="_drug")
     cols = keep + (["position"] if "position" in source_cols else [])
-    return flatten_nested(elements.select(*cols, "_drug"))
+    return flatten_nested(rebalance_exploded(elements.select(*cols, "_drug"), cfg.id_col))
 
 
 def flat_reactions(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = ()) -> DataFrame:
@@ -51,7 +54,7 @@ def flat_reactions(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_
     keep = [cfg.id_col] + [c for c in source_cols if c != "position"]
     elements = explode_children(reports, f"{cfg.patient_col}.{cfg.reaction_list}", keep=keep, element="_reaction")
     cols = keep + (["position"] if "position" in source_cols else [])
-    return flatten_nested(elements.select(*cols, "_reaction"))
+    return flatten_nested(rebalance_exploded(elements.select(*cols, "_reaction"), cfg.id_col))
 
 
 def clean_drugs(drugs: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
