@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from vigil.operators.components import connected_components
 from vigil.plans import jobs
 from vigil.sources.tables import read_reports
 
@@ -96,3 +97,11 @@ def test_death_model_holdout_auc(spark, sf001):
     assert auc >= 0.65
     assert scores.where("death_probability < 0 or death_probability > 1").count() == 0
     assert scores.count() == jobs.CaseData(spark, sf001).current.count()
+
+
+def test_components_join_a_long_chain_and_keep_others_apart(spark, scratch):
+    chain = spark.range(5000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    others = spark.createDataFrame([(9000, 9001), (9002, 9001), (9100, 9100), (None, 9200)], "a long, b long")
+    found = {r.node: r.component for r in connected_components(chain.unionByName(others), scratch).collect()}
+    assert all(found[k] == 0 for k in range(5001))
+    assert {k: v for k, v in found.items() if k > 5000} == {9000: 9000, 9001: 9000, 9002: 9000, 9100: 9100}

@@ -552,8 +552,7 @@ def heavy_hitter_brands(spark: SparkSession, root: str, share: float = 0.01) ->
 
 def duplicate_case_groups(spark: SparkSession, root: str) -> DataFrame:
     """Cases linked as duplicates, transitively, with their group id and size."""
-    store.ensure_checkpoint_dir(spark)
-    return components.duplicate_case_groups(CaseData(spark, root).reports, CFG)
+    return components.duplicate_case_groups(CaseData(spark, root).reports, store.run_folder(spark, "duplicate_case_groups"), CFG)
 
 
 def _model_inputs(spark, root):

@@ -45,6 +45,16 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
     writer.parquet(path)
 
 
+def stored(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` computed once: written below the shared store and read back.
+
+    Cuts the lineage like a checkpoint, but runs the plan only once. Later steps read
+    the files, so neither a lost executor nor a second use computes anything again.
+    """
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def write_tables(tables: dict, folder: str, mode: str = "overwrite", partition_by=None, dynamic: bool = False) -> None:
     """Write each named table to ``<folder>/<name>``."""
     for name, df in tables.items():
