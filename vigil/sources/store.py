@@ -51,7 +51,7 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     Cuts the lineage like a checkpoint, but runs the plan only once. Later steps read
     the files, so neither a lost executor nor a second use computes anything again.
     """
-    df.write.mode("overwrite").parquet(folder)
+    df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
