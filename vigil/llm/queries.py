@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import packing, sharding, simhash, token_store
+from vigil.llm import packing, quality_rules, sharding, simhash, token_store
 from vigil.sources.store import run_folder
 
 
@@ -43,3 +43,9 @@ def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     sized = _table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = sharding.assign_shards(sized, ["doc_id", "text_crc32"], "size")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ruled_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, hard limits and weakly supervised verdict on the quality of every document."""
+    judged = quality_rules.judge_quality(_table(spark, root, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
