@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import packing, quality_rules, sharding, simhash, token_store
+from vigil.llm import decontamination, packing, quality_classifier, quality_rules, sharding, simhash, token_store
 from vigil.sources.store import run_folder
 
 
@@ -49,3 +49,15 @@ def ruled_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts, hard limits and weakly supervised verdict on the quality of every document."""
     judged = quality_rules.judge_quality(_table(spark, root, "documents"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain passages of the benchmark, with the place and share of agreement."""
+    return decontamination.find_overlaps(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def scored_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of good quality for every document; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = quality_classifier.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), "quality", held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
