@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, packing, quality_classifier, quality_rules, sharding, simhash, token_store
+from vigil.llm import decontamination, packing, quality_classifier, quality_rules, sharding, simhash, token_store, toxicity
 from vigil.sources.store import run_folder
 
 
@@ -61,3 +61,10 @@ def scored_quality(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     scored = quality_classifier.score_quality(_table(spark, root, "documents"), _table(spark, root, "labels"), "quality", held_out)
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def scored_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of toxicity for every document; a third of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"), "toxic", held_out)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
