@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, packing, quality_classifier, quality_rules, sharding, simhash, token_store, toxicity
+from vigil.llm import decontamination, packing, passages, quality_classifier, quality_rules, secrets, sharding, simhash, token_store, toxicity
 from vigil.sources.store import run_folder
 
 
@@ -68,3 +68,13 @@ def scored_toxicity(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     scored = toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"), "toxic", held_out)
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Key-like strings of all documents with the probability that each is a secret."""
+    return secrets.find_secrets(_table(spark, root, "documents"), path_col="source")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return passages.repeated_passages(_table(spark, root, "documents"))

@@ -121,3 +121,12 @@ def near_duplicates(
     names = joined.groupBy("c").agg(F.min("first_id").alias("component_id"))
     named = joined.join(names, on="c").select(F.col("f").alias("fingerprint"), "component_id")
     return marked.join(named, on="fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Rows of ``docs`` that name their component in ``groups``; all others of a component go.
+
+    Repeated rows (same id and text) leave one. Rows with a null id belong to no group and stay.
+    """
+    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
+    return docs.join(others, docs[id_col] == F.col("_other"), "left_anti").dropDuplicates([id_col, text_col])
