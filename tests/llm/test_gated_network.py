@@ -36,5 +36,5 @@ def test_learns_which_word_comes_first():
         first, second = sorted(random.choice(6, 2, replace=False))
         x[k, first, int(label)] = x[k, second, 1 - int(label)] = 1
     network, mask = GatedNetwork(2), np.ones((400, 6), np.float32)
-    network.train(x, mask, y, epochs=60, batch=64)
+    network.train(x, mask, y, steps=400, batch=64)
     assert np.mean((network.forward(x, mask) > 0) == (y == 1)) > 0.95

@@ -88,13 +88,13 @@ class GatedNetwork:
             found |= {f"{way}_gates": d_gates, f"{way}_new": d_new_weights, f"{way}_bias": d_fed.sum(axis=(0, 1)), f"{way}_in": np.einsum("bti,btg->ig", x, d_fed)}
         return loss, found
 
-    def train(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, epochs: int, batch: int = 256, rate: float = 0.01, seed: int = 5) -> None:
-        """Adam steps over shuffled batches."""
+    def train(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, steps: int, batch: int = 256, rate: float = 0.01, seed: int = 5) -> None:
+        """``steps`` Adam steps over shuffled batches, as many times through the data as that takes."""
         random, step = np.random.default_rng(seed), 0
         mean, square = ({name: np.zeros_like(w) for name, w in self.weights.items()} for _ in range(2))
-        for _ in range(epochs):
+        while step < steps and len(y):
             order = random.permutation(len(y))
-            for begin in range(0, len(y), batch):
+            for begin in range(0, min(len(y), (steps - step) * batch), batch):
                 some, step = order[begin : begin + batch], step + 1
                 for name, g in self.gradients(x[some], mask[some], y[some])[1].items():
                     mean[name] = 0.9 * mean[name] + 0.1 * g
