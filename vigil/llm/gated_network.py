@@ -88,8 +88,11 @@ class GatedNetwork:
             found |= {f"{way}_gates": d_gates, f"{way}_new": d_new_weights, f"{way}_bias": d_fed.sum(axis=(0, 1)), f"{way}_in": np.einsum("bti,btg->ig", x, d_fed)}
         return loss, found
 
-    def train(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, steps: int, batch: int = 256, rate: float = 0.01, seed: int = 5) -> None:
-        """``steps`` Adam steps over shuffled batches, as many times through the data as that takes."""
+    def train(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, steps: int, batch: int = 256, rate: float = 0.01, decay: float = 0.02, seed: int = 5) -> None:
+        """``steps`` Adam steps over shuffled batches, as many times through the data as that takes.
+
+        ``decay`` pulls weights to zero, which keeps small samples from being learnt by heart.
+        """
         random, step = np.random.default_rng(seed), 0
         mean, square = ({name: np.zeros_like(w) for name, w in self.weights.items()} for _ in range(2))
         while step < steps and len(y):
@@ -100,4 +103,4 @@ class GatedNetwork:
                     mean[name] = 0.9 * mean[name] + 0.1 * g
                     square[name] = 0.999 * square[name] + 0.001 * g**2
                     change = rate * mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.999**step)) + 1e-8)
-                    self.weights[name] = (self.weights[name] - change).astype(x.dtype)
+                    self.weights[name] = (self.weights[name] * (1 - rate * decay) - change).astype(x.dtype)

@@ -27,7 +27,7 @@ from vigil.sources.store import run_folder, stored
 
 TRAINING_DOCUMENTS = 12_000
 WINDOW, STRIDE = 32, 24
-TRAINING_STEPS = 800
+TRAINING_STEPS, DECAY = 400, 0.3
 MIN_DOCUMENTS = 3
 INPUTS = 4
 WINDOWS_AT_ONCE = 4096
@@ -186,7 +186,8 @@ def score_toxicity(
     if not all(totals):
         return narrow.select("doc_id", held_out.alias("held_out"), F.lit(0.0).alias("score"))
     counts, network = count_words(sample), GatedNetwork(INPUTS)
-    network.train(*training_windows(sample, counts, totals), steps=TRAINING_STEPS)
+    x, mask, y = training_windows(sample, counts, totals)
+    network.train(x, mask, y, steps=TRAINING_STEPS, decay=DECAY)
     shared = spark.sparkContext.broadcast((evidence(counts, totals), network))
 
     def calibrate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
