@@ -8,7 +8,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
 _SPACE_RUN = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -34,12 +34,16 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_word(self, word: str) -> bytes:
+        model = self.tokenizer.model
+        return np.array([t.id for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word) for t in model.tokenize(piece)], "<u4").tobytes()
+
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
         unseen = list(words.difference(known))
         if len(known) + len(unseen) > REMEMBERED_WORDS:
             known.clear()
             unseen = list(words)
-        known.update(zip(unseen, self._encode([before + w for w in unseen]), strict=True))
+        known.update((w, self._encode_word(before + w)) for w in unseen)
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
