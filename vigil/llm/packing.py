@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.text_batches import map_texts, record
-from vigil.llm.token_encoder import TextEncoder
+from vigil.llm.token_encoder import shared_encoder
 from vigil.sources.store import run_folder, stored
 
 SEQUENCE_TOKENS = 2048
@@ -125,7 +125,7 @@ def encoded_pieces(
     schema = f"doc_id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids binary, _task int, _nth long"
 
     def begin():
-        encoder, task, seen = TextEncoder(tokenizer_file), TaskContext.get().partitionId(), defaultdict(int)
+        encoder, task, seen = shared_encoder(tokenizer_file), TaskContext.get().partitionId(), defaultdict(int)
         end = np.array([end_id], "<u4").tobytes()
 
         def work(part: pa.RecordBatch) -> pa.RecordBatch:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,7 +19,7 @@ class TextEncoder:
 
     Byte-level BPE never merges across the start of a word that follows a single space. Such a
     tokenizer is asked for each word once, and a text's ids are its words' ids in a row. Other
-    tokenizers encode whole texts. At most ``REMEMBERED_WORDS`` words are kept at a time.
+    tokenizers encode whole texts. About ``REMEMBERED_WORDS`` words are kept; common words come first.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -38,12 +39,11 @@ class TextEncoder:
         model = self.tokenizer.model
         return np.array([t.id for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word) for t in model.tokenize(piece)], "<u4").tobytes()
 
-    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> list[str]:
+        """Encode words not yet in ``known``; returns those to forget again because it is full."""
         unseen = list(words.difference(known))
-        if len(known) + len(unseen) > REMEMBERED_WORDS:
-            known.clear()
-            unseen = list(words)
         known.update((w, self._encode_word(before + w)) for w in unseen)
+        return unseen if len(known) > REMEMBERED_WORDS else []
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
@@ -51,7 +51,17 @@ class TextEncoder:
         if not self.by_word:
             return self._encode(plain)
         split = [_SINGLE_SPACE.split(t) if _SPACE_RUN.search(t) else t.split(" ") for t in plain]
-        self._learn(self.firsts, {words[0] for words in split}, "")
-        self._learn(self.others, set().union(*(words[1:] for words in split)), " ")
+        rare_firsts = self._learn(self.firsts, {words[0] for words in split}, "")
+        rare_others = self._learn(self.others, set().union(*(words[1:] for words in split)), " ")
         first, other = self.firsts, self.others.__getitem__
-        return [first[words[0]] + b"".join(map(other, words[1:])) for words in split]
+        encoded = [first[words[0]] + b"".join(map(other, words[1:])) for words in split]
+        for known, rare in ((self.firsts, rare_firsts), (self.others, rare_others)):
+            for word in rare:
+                del known[word]
+        return encoded
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per Python process, so that later tasks start with the words it knows."""
+    return TextEncoder(tokenizer_file)

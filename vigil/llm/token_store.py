@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.perfect_hash import build_levels, find_slots, mix
 from vigil.llm.text_batches import record, slices
-from vigil.llm.token_encoder import TextEncoder
+from vigil.llm.token_encoder import shared_encoder
 
 SHARD_IDS = 1 << 21
 END_ID = 2
@@ -66,7 +66,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = TextEncoder(tokenizer_file), TaskContext.get().partitionId()
+        encoder, task = shared_encoder(tokenizer_file), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         keys, ids, held, before, number = [], [], 0, 0, 0
         for batch in batches:
