@@ -39,8 +39,13 @@ def drug_contradicts(drug: Column, product_field: str = "product", minimums: Map
 def report_has_contradiction(
     drugs: Column, product_field: str = "product", minimums: Mapping[str, int] = BAD_CASE_MINIMUMS
 ) -> Column:
-    """True when any drug of a report's drug list contradicts itself; evaluated in place, no explode."""
-    return F.coalesce(F.exists(drugs, lambda d: drug_contradicts(d, product_field, minimums)), F.lit(False))
+    """True when any drug of a report's drug list contradicts itself; evaluated in place, no explode.
+
+    Each product list is taken out of the drugs on its own, so only these lists are read.
+    """
+    product = drugs.getField(product_field)
+    tests = [F.coalesce(F.exists(product.getField(name), lambda entries: list_length(entries) >= F.lit(n)), F.lit(False)) for name, n in minimums.items()]
+    return reduce(lambda a, b: a | b, tests)
 
 
 def cardinality_filter(drugs: DataFrame, minimums: Mapping[str, int] = BAD_CASE_MINIMUMS) -> DataFrame:

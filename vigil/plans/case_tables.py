@@ -34,19 +34,22 @@ def patients_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> Data
     return flat.withColumns(dates)
 
 
-def flat_drugs(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = ()) -> DataFrame:
+def flat_drugs(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = (), spread: bool = True) -> DataFrame:
     """One row per drug element: the id, ``source_cols``, and every leaf of the element.
 
     Product lists stay lists; nothing is cleaned yet. ``source_cols`` may name
     report columns (``file_id``) and ``position``, the element's list index.
     A report row may carry hundreds of drugs and a file may be one huge row
     group, so the exploded rows are rebalanced by report id (hot ids split
-    by adaptive execution) before any further work.
+    by adaptive execution) before any further work. They are flattened first, so
+    that only the fields a job uses are read and moved; ``spread=False`` leaves
+    rows where they are, for jobs that only filter them.
     """
     keep = [cfg.id_col] + [c for c in source_cols if c != "position"]
     elements = explode_children(reports, f"{cfg.patient_col}.{cfg.drug_list}", keep=keep, element="_drug")
     cols = keep + (["position"] if "position" in source_cols else [])
-    return flatten_nested(rebalance_exploded(elements.select(*cols, "_drug"), cfg.id_col))
+    flat = flatten_nested(elements.select(*cols, "_drug"))
+    return rebalance_exploded(flat, cfg.id_col) if spread else flat
 
 
 def flat_reactions(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = ()) -> DataFrame:
@@ -54,7 +57,7 @@ def flat_reactions(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_
     keep = [cfg.id_col] + [c for c in source_cols if c != "position"]
     elements = explode_children(reports, f"{cfg.patient_col}.{cfg.reaction_list}", keep=keep, element="_reaction")
     cols = keep + (["position"] if "position" in source_cols else [])
-    return flatten_nested(rebalance_exploded(elements.select(*cols, "_reaction"), cfg.id_col))
+    return rebalance_exploded(flatten_nested(elements.select(*cols, "_reaction")), cfg.id_col)
 
 
 def clean_drugs(drugs: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -100,7 +103,7 @@ def reactions_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source
 
 def bad_cases_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
     """The report id of every contradictory drug element, judged on the uncut lists; not deduplicated."""
-    drugs = flat_drugs(reports, cfg)
+    drugs = flat_drugs(reports, cfg, spread=False)
     return cardinality_filter(drugs, cfg.bad_case_minimums).select(cfg.id_col)
 
 

@@ -123,7 +123,7 @@ def country_profile(spark: SparkSession, reports: DataFrame, folder: str, checkp
         write_epoch(bad, f"{folder}/bad_ids", epoch_id)
         tables = {
             "patients": spark.read.parquet(f"{folder}/facts"),
-            "badcases": spark.read.parquet(f"{folder}/bad_ids"),
+            "badcases": spark.read.schema(bad.schema).parquet(f"{folder}/bad_ids"),
         }
         profile = Profiler(tables, cfg).profile("patients", "occurcountry")
         store.write_parquet(profile, f"{folder}/profile", mode="overwrite")
