@@ -9,7 +9,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 19
+_SPACE = re.compile(r"\s")
 _SPACE_RUN = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -29,20 +30,28 @@ class TextEncoder:
         parts = json.loads(self.tokenizer.to_str())
         split = parts["pre_tokenizer"] or {}
         self.by_word = parts["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+        self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.firsts: dict[str, bytes] = {}
         self.others: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_word(self, word: str) -> bytes:
-        model = self.tokenizer.model
-        return np.array([t.id for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word) for t in model.tokenize(piece)], "<u4").tobytes()
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Words go to the tokenizer as lines of one text, which is cut at the line ends again."""
+        if not words:
+            return []
+        ids = self._encode(["\n".join(words)])[0]
+        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end[0])
+        return [ids[begin:end] for begin, end in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> list[str]:
         """Encode words not yet in ``known``; returns those to forget again because it is full."""
         unseen = list(words.difference(known))
-        known.update((w, self._encode_word(before + w)) for w in unseen)
+        spaced = [w for w in unseen if not w or _SPACE.search(w)]
+        known.update(zip(spaced, self._encode([before + w for w in spaced]), strict=True))
+        plain = [w for w in unseen if w not in known]
+        known.update(zip(plain, self._encode_words([before + w for w in plain]), strict=True))
         return unseen if len(known) > REMEMBERED_WORDS else []
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
