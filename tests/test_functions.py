@@ -82,6 +82,13 @@ def test_number_in_group_gapless(spark):
     assert got[0] == ("", 9, 1) and got[3] == ("b", 1, 4)
 
 
+def test_numbers_in_one_large_group_have_no_gaps(spark):
+    rows = spark.range(20_000).selectExpr("'r' as id", "concat('b', id % 3) as v", "id % 40 as f", "cast(id div 40 as int) as p")
+    numbered = number_in_group(rows, "id", ["v", "f", "p"]).orderBy("index").collect()
+    assert [r["index"] for r in numbered] == list(range(1, 20_001))
+    assert [(r.v, r.f, r.p) for r in numbered] == sorted((r.v, r.f, r.p) for r in numbered)
+
+
 def test_cardinality_filter(spark):
     rows = [(["a"], None, None), (["a", "b"], None, None), (None, ["1"] * 4, None), (None, ["1"] * 5, None),
             (None, None, ["p"] * 4), (None, None, ["p", "p", None, "p", "p"]), (None, None, None)]

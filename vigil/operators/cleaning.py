@@ -100,17 +100,27 @@ def number_in_group(
     the result holds one row per distinct key, repeated as often as it
     occurred, each copy with its own number. Copies are collapsed by a
     map-side count before any shuffle, so a large set of identical rows never
-    lands on one task.
+    lands on one task. Nor does a large group: rows are numbered within their
+    group and all order columns but the last, and the rows that come before are
+    added from counts, one order column after the other.
     """
-    order_cols = list(order_cols)
-    keys = [group_col] + order_cols
+    keys = [group_col, *order_cols]
     kept = [c for c in df.columns if c not in keys]
     counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in kept])
-    before = Window.partitionBy(group_col).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    start = (F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)).cast("int")
-    with_start = counted.withColumn("_start", start)
-    last = (F.col("_start") + F.col("_copies") - F.lit(1)).cast("int")
-    numbered = with_start.withColumn(out_col, F.explode(F.sequence(F.col("_start"), last)))
+
+    def rows_before(prefix: list, size: str) -> Column:
+        window = Window.partitionBy(*prefix[:-1]).orderBy(F.col(prefix[-1]).asc_nulls_first())
+        return F.coalesce(F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    placed = counted.withColumn("_before", rows_before(keys, "_copies"))
+    for depth in range(len(keys) - 1, 1, -1):
+        prefix = keys[:depth]
+        names = [f"_key{i}" for i in range(depth)]
+        sizes = counted.groupBy(*prefix).agg(F.sum("_copies").alias("_size"))
+        offsets = sizes.select(*[F.col(c).alias(n) for c, n in zip(prefix, names)], rows_before(prefix, "_size").alias("_offset"))
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(prefix, names)])
+        placed = placed.join(offsets, same).withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset", *names)
+    first = (F.col("_before") + F.lit(1)).cast("int")
+    last = (F.col("_before") + F.col("_copies")).cast("int")
+    numbered = placed.withColumn(out_col, F.explode(F.sequence(first, last)))
     return numbered.select(*df.columns, out_col)

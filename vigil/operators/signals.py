@@ -24,15 +24,14 @@ def death_flag(cfg: CaseConfig = DEFAULT_CONFIG) -> Column:
 
 def brand_set(cfg: CaseConfig = DEFAULT_CONFIG) -> Column:
     """Distinct trimmed, upper-cased first brand names of a report's drugs (null and empty skipped)."""
-    drugs = F.col(f"{cfg.patient_col}.{cfg.drug_list}")
-    brands = F.transform(drugs, lambda d: normal_code(first_element(d.getField(cfg.product_col).getField("brand_name"))))
+    names = F.col(f"{cfg.patient_col}.{cfg.drug_list}.{cfg.product_col}.brand_name")
+    brands = F.transform(names, lambda of_drug: normal_code(first_element(of_drug)))
     return F.array_distinct(F.filter(F.coalesce(brands, F.array()), lambda b: b.isNotNull()))
 
 
 def term_set(cfg: CaseConfig = DEFAULT_CONFIG) -> Column:
     """Distinct normalised reaction terms of a report (null skipped)."""
-    reactions = F.col(f"{cfg.patient_col}.{cfg.reaction_list}")
-    terms = F.transform(reactions, lambda r: normal_term(r.getField(cfg.reaction_order_col)))
+    terms = F.transform(F.col(f"{cfg.patient_col}.{cfg.reaction_list}.{cfg.reaction_order_col}"), normal_term)
     return F.array_distinct(F.filter(F.coalesce(terms, F.array()), lambda t: t.isNotNull()))
 
 

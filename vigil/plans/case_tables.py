@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.config import DEFAULT_CONFIG, CaseConfig
-from vigil.functions.arrays import first_element, list_length
+from vigil.functions.arrays import first_element
 from vigil.functions.dates import parse_report_date
 from vigil.functions.keys import child_key
 from vigil.functions.text import unknown_to_null
@@ -52,12 +52,13 @@ def flat_drugs(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols
     return rebalance_exploded(flat, cfg.id_col) if spread else flat
 
 
-def flat_reactions(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = ()) -> DataFrame:
-    """One row per reaction element: the id, ``source_cols`` and the element's fields."""
+def flat_reactions(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG, source_cols: tuple = (), spread: bool = True) -> DataFrame:
+    """One row per reaction element: the id, ``source_cols`` and the element's fields; ``spread`` as for drugs."""
     keep = [cfg.id_col] + [c for c in source_cols if c != "position"]
     elements = explode_children(reports, f"{cfg.patient_col}.{cfg.reaction_list}", keep=keep, element="_reaction")
     cols = keep + (["position"] if "position" in source_cols else [])
-    return rebalance_exploded(flatten_nested(elements.select(*cols, "_reaction")), cfg.id_col)
+    flat = flatten_nested(elements.select(*cols, "_reaction"))
+    return rebalance_exploded(flat, cfg.id_col) if spread else flat
 
 
 def clean_drugs(drugs: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -107,11 +108,6 @@ def bad_cases_table(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> Dat
     return cardinality_filter(drugs, cfg.bad_case_minimums).select(cfg.id_col)
 
 
-def list_counts(drugs: DataFrame, names: dict) -> DataFrame:
-    """Entry counts of product lists, as ``{output name: list column}``."""
-    return drugs.withColumns({out: list_length(F.col(src)) for out, src in names.items()})
-
-
 class CaseTables:
     """The four case tables over one set of report rows, each built on first use.
 
@@ -146,6 +142,18 @@ class CaseTables:
         return {name: self[name] for name in ("patients", "drugs", "reactions", "badcases")}
 
 
+class UnrankedTables(CaseTables):
+    """The case tables without ranks and keys, which cost a count and a join that profiles do not need."""
+
+    @cached_property
+    def drugs(self) -> DataFrame:
+        return clean_drugs(flat_drugs(self.reports, self.cfg, spread=False), self.cfg)
+
+    @cached_property
+    def reactions(self) -> DataFrame:
+        return flat_reactions(self.reports, self.cfg, spread=False)
+
+
 def build_case_tables(reports: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> CaseTables:
     """All four tables over ``reports`` (lazy; each is planned when first used)."""
     return CaseTables(reports, cfg)

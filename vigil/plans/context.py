@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigil.config import DEFAULT_CONFIG, CaseConfig
 from vigil.operators.profiles import Profiler
 from vigil.operators.versions import current_cases, with_arrival
-from vigil.plans.case_tables import CaseTables, build_case_tables
+from vigil.plans.case_tables import CaseTables, UnrankedTables, build_case_tables
 from vigil.sources.tables import read_manifest, read_raw_exports, read_reports
 
 
@@ -39,7 +39,7 @@ class CaseData:
 
     @cached_property
     def profiler(self) -> Profiler:
-        return Profiler(self.tables, self.cfg)
+        return Profiler(UnrankedTables(self.reports, self.cfg), self.cfg)
 
     @cached_property
     def reports_with_arrival(self) -> DataFrame:
@@ -49,8 +49,3 @@ class CaseData:
     def current(self) -> DataFrame:
         """Current row per case (highest version), bad cases left out."""
         return current_cases(self.reports_with_arrival, self.cfg, exclude_bad=True)
-
-    @cached_property
-    def current_all(self) -> DataFrame:
-        """Current row per case (highest version), bad cases included."""
-        return current_cases(self.reports_with_arrival, self.cfg, exclude_bad=False)

@@ -8,7 +8,6 @@ folder (``spark.checkpoint.dir``), in a fresh folder per run.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -396,7 +395,7 @@ def _brand_term_cases(spark, root):
 
 def drug_reaction_signals(spark: SparkSession, root: str, min_cases: int = 3) -> DataFrame:
     """PRR and ROR of each brand and reaction-term pair over current, non-contradictory cases."""
-    cases = _brand_term_cases(spark, root)
+    cases = store.stored(_brand_term_cases(spark, root), store.run_folder(spark, "brand_term_cases"))
     total = cases.count()
     return signals.drug_reaction_signals(cases, total, min_cases)
 
@@ -557,7 +556,7 @@ def duplicate_case_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_inputs(spark, root):
     data = CaseData(spark, root)
-    frame = model.model_frame(data.current, CFG).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = store.stored(model.model_frame(data.current, CFG), store.run_folder(spark, "death_risk"))
     return frame, model.fit_death_model(frame)
 
 
