@@ -130,4 +130,5 @@ def read_tokens(spark: SparkSession, folder: str, keys: list[int] | None = None)
         shards = shards.where(F.lit(False) if not len(wanted) else (F.col("last_key") >= int(wanted[0])) & (F.col("first_key") <= int(wanted[-1])))
     found = shards.drop("n_ids", "number", "first_key", "last_key").mapInArrow(read, _FOUND)
     before = spark.createDataFrame(starts, "_task int, _before long")
-    return found.join(before, on="_task").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids")
+    # One row for each task that wrote the store, so it always fits every executor.
+    return found.join(F.broadcast(before), on="_task").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids")
