@@ -106,6 +106,16 @@ def test_repeated_passages_find_every_exact_repeat(spark):
     assert all(r.similarity >= 0.8 and r.n_words >= 50 for r in rows)
 
 
+def test_exact_copies_are_matched_with_the_first_of_them(spark):
+    """Made-up texts: three copies, a longer text that holds them, an id with two texts, and rows without passages."""
+    text = " ".join(f"word{k}" for k in range(60))
+    rows = [(4, text), (2, text), (9, text), (9, text), (5, f"before {text} after"), (7, text), (7, "short"), (None, text), (1, None), (3, "")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    whole = {(r.doc_id, r.other_id): (r.start_word, r.n_words, r.other_start_word, r.similarity) for r in found}
+    assert whole[4, 2] == whole[9, 2] == (0, 60, 0, 1.0)
+    assert {(r.doc_id, r.other_id) for r in found} == {(4, 2), (9, 2), (5, 2), (7, 2)}
+
+
 def test_rule_counts_and_verdicts(spark):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{SF}/labels.parquet").collect()}
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{SF}/documents.parquet").collect()}
