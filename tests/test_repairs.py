@@ -44,3 +44,13 @@ def test_contradictions_read_only_their_lists(spark, sf001):
 def test_weights_just_above_a_half_round_up(spark):
     row = spark.createDataFrame([("72.5000000001",), ("72.5",)], "w string").select(round_half_even(text_number("w")).alias("r")).collect()
     assert [r.r for r in row] == [73, 72]
+
+
+def test_ids_are_written_in_plain_decimal(spark):
+    """A made-up document with ids as numbers, as text and absent."""
+    body = '{"results": [{"safetyreportid": 1.0000042E7}, {"safetyreportid": 12}, {"safetyreportid": "007"}, {"occurcountry": "US"}]}'
+    texts = spark.createDataFrame([(1, body)], "file_id long, body string")
+    expected = ["10000042", "12", "007", None]
+    assert [r.safetyreportid for r in documents.scan_documents(texts).collect()] == expected
+    parsed = documents.reports_from_documents(documents.document_elements(documents.split_documents(texts)))
+    assert {r.safetyreportid for r in parsed.collect()} == set(expected)
