@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 from conftest import DATA_DIR
@@ -94,6 +95,16 @@ def test_overlaps_tolerate_a_changed_word(spark):
         assert [(r.doc_id, r.item_id, r.start_word, r.n_words) for r in decontamination.find_overlaps(docs, items, block_words=words).collect()] == [(1, 7, 2, 30)]
 
 
+def test_overlaps_are_found_wherever_the_changed_words_lie():
+    for length in (*range(8, 14), 15):
+        item = [f"w{k}" for k in range(length)]
+        block = decontamination.ItemBlock([(1, item)])
+        width = min(length, 13)
+        for changed in combinations(range(width), width // 5):
+            text = " ".join("other" if k in changed else w for k, w in enumerate(item[:width]))
+            assert [found[0] for found in block.overlaps(f"x {text} y".encode())] == [0], (length, changed)
+
+
 def test_repeated_passages_find_every_exact_repeat(spark):
     texts = {r.doc_id: (r.text or "").encode().lower().split() for r in spark.read.parquet(f"{SF}/documents.parquet").collect()}
     holders = defaultdict(set)

@@ -25,10 +25,18 @@ from pyspark.sql.pandas.types import to_arrow_type
 from vigil.llm.text_batches import map_texts, record
 from vigil.sources.store import run_folder, stored
 
-#: Each mask hashes 8 of 12 words.
-MASKS = ("110110110011", "111010010111", "101111001101")
-MIN_OVERLAP = 13
-MIN_ITEM_WORDS = 8
+#: Masks by the number of words that must agree in 80 percent of their places. However the differing words lie in such
+#: a stretch, at least one mask fits between them.
+MASKS = {
+    8: ("111111", "11001111", "11110011"),
+    9: ("111111", "111000111"),
+    10: ("110111", "1101011", "1100111"),
+    11: ("1101111", "111100011", "1100011011"),
+    12: ("11010111", "11101011", "1100100111"),
+    13: ("11101111", "1100110111", "11101001011"),
+}
+MIN_OVERLAP = max(MASKS)
+MIN_ITEM_WORDS = min(MASKS)
 MIN_AGREEMENT = 0.8
 BLOCK_WORDS = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -55,17 +63,16 @@ def spaced_hashes(codes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]
 
 
 class ItemBlock:
-    """Hashed test items. An item shorter than the masks is hashed whole."""
+    """Hashed test items, each under the masks for its length."""
 
     def __init__(self, items: list[tuple[object, list[str]]]):
         self.ids = [item for item, _ in items]
         self.vocabulary: dict[str, int] = {}
         self.codes = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32) for _, words in items]
-        span = len(MASKS[0])
-        self.masks = [*MASKS, *("1" * n for n in sorted({len(c) for c in self.codes if len(c) < span}))]
+        self.masks = sorted({mask for codes in self.codes for mask in MASKS[min(len(codes), MIN_OVERLAP)]})
         hashes, owners, places = [], [], []
         for number, codes in enumerate(self.codes):
-            for mask in MASKS if len(codes) >= span else ["1" * len(codes)]:
+            for mask in MASKS[min(len(codes), MIN_OVERLAP)]:
                 at, found = spaced_hashes(codes, mask)
                 hashes.append(found)
                 places.append(at)
