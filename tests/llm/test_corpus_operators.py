@@ -160,6 +160,27 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[3] == "some text with password=[secret] in it" and masked[101] == rows[31][1] and masked[200] is None
 
 
+def test_short_and_odd_secrets_are_found_and_masked(spark):
+    # All passwords and keys are made up for this test.
+    values = {
+        1: "password=Summer24!x", 2: "pwd: Tr0ub4dor&3", 3: 'passphrase = "correct horse 7 battery"', 4: r"secret='a\Eb1'", 5: "see ghp_" + "abcdefghiJ" * 3 + "klmnop",
+        6: "token=q1", 7: "password=letmein",
+    }
+    both = b"AKIA" + b"ABCD" * 4 + b"/wJalrXUtnFEMI7"
+    assert secrets.key_like(both) == [(0, 20), (20, len(both))]
+    rows = [(k, f"first {v} last, letmein Summer24!xy") for k, v in values.items()]
+    rows += [(100 + k, f"first password=ab{k:02d}!c last") for k in range(30)] + [(200 + k, f"card 41111111{k:02d}111111 paid") for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secrets.find_secrets(docs)
+    assert {r.doc_id: r.secret for r in found.where("is_secret and doc_id < 100").collect()} == {
+        1: "Summer24!x", 2: "Tr0ub4dor&3", 3: "correct horse 7 battery", 4: r"a\Eb1", 5: values[5][4:], 6: "q1", 7: "letmein",
+    }
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs, found).collect()}
+    assert masked[1] == "first password=[secret] last, letmein Summer24!xy" and masked[4] == "first secret='[secret]' last, letmein Summer24!xy"
+    assert masked[7] == "first password=[secret] last, letmein Summer24!xy"
+    assert masked[3] == 'first passphrase = "[secret]" last, letmein Summer24!xy' and masked[200] == rows[-30][1]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     labels = spark.createDataFrame([(1, 0), (None, 1), (6, 1), (7, None)], "doc_id long, y int")
     held_out, items = F.col("doc_id") % 2 == 0, spark.createDataFrame([(1, "word " * 20)], "item_id long, text string")

@@ -1,9 +1,10 @@
 """Secrets in texts: a wide search for key-like strings, then a random forest that removes false findings.
 
-The search takes every long run of letters, digits and key punctuation that holds a digit. Most such
-strings in real text are harmless: card and phone numbers, checksums, identifiers. The forest tells them apart by
-length, mix and change of characters, how much of the string is made of the document's own words and letter
-pairs, the path, and the words beside it. It learns from labelled findings of the same kind.
+The search takes every value assigned to a password or token, every string in a published key format, and every long
+run of letters, digits and key punctuation that holds a digit. Most such strings in real text are harmless: card and
+phone numbers, checksums, identifiers. The forest tells them apart by length, mix and change of characters, how much of
+the string is made of the document's own words and letter pairs, the path, and the words beside it. It learns from
+labelled findings of the same kind.
 
 ``label_known`` labels the findings that need no judgement: published key formats and values assigned to
 a password or token are secrets, plain numbers and named checksums are not.
@@ -37,8 +38,18 @@ KEY_FORMATS = (
     r"^(AKIA|ASIA)[0-9A-Z]{16}$", r"^gh[pousr]_[A-Za-z0-9]{36}$", r"^xox[abprs]-[A-Za-z0-9-]{10,}$", r"^AIza[0-9A-Za-z_-]{35}$",
     r"^[sr]k_(live|test)_[0-9A-Za-z]{16,}$", r"^glpat-[0-9A-Za-z_-]{20}$",
 )
-SECRET_NAMES = r"(?i)(passw(or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?)\W*$"
+_NAMES = r"(passw(or)?d|passphrase|pwd|secret|token|api_?key|access_?key|private_?key|credentials?)"
+SECRET_NAMES = rf"(?i){_NAMES}\W*$"
 HARMLESS_NAMES = r"(?i)(sha\d*|md5|checksum|commit|revision|uuid|isbn|version|digest|etag)\W*$"
+#: Assigned values that are program text or stand for nothing: calls, look-ups, placeholders and empty values.
+NO_VALUE = r"(?i)^([a-z_][\w.]*[(\[].*|\$?[{(<%].*|none|null|nil|true|false|undefined)$"
+
+_KEY = re.compile(rb"(?<![A-Za-z0-9])(?:" + "|".join(f.strip("^$") for f in KEY_FORMATS).encode() + rb")(?![A-Za-z0-9])")
+#: A value in quotes ends with them, any other one at white space, a quote, a tag or the next field of a URL.
+_ASSIGNED = re.compile(
+    rf"""(?i:{_NAMES})["'\]]*(?:[ \t]*(?:={{1,3}}>?|:=?)[ \t]*|>)"""
+    r"""(?:"(?P<double>(?:\\.|[^"\\\n])+)"|'(?P<single>(?:\\.|[^'\\\n])+)'|(?P<bare>(?:(?!&\w+=)[^\s"'<])+))""".encode()
+)
 
 
 def string_features(found: bytes, text: bytes, before: list[bytes], after: list[bytes], path: bytes) -> list[float]:
@@ -51,25 +62,37 @@ def string_features(found: bytes, text: bytes, before: list[bytes], after: list[
     words, pairs = set(_LETTERS.findall(rest)), set(zip(rest, rest[1:], strict=False))
     own = found.lower()
     covered = sum(len(w) for w in _LETTERS.findall(own) if w in words) / len(own)
-    familiar = sum(p in pairs for p in zip(own, own[1:], strict=False)) / (len(own) - 1)
+    familiar = sum(p in pairs for p in zip(own, own[1:], strict=False)) / max(1, len(own) - 1)
     groups = np.zeros(2 * WORD_GROUPS + PATH_GROUPS)
     for k, beside in enumerate((before[-1:], after[:1])):
         groups[k * WORD_GROUPS + zlib.crc32(b"".join(beside).lower().strip(b"\"':=.,;")) % WORD_GROUPS] = 1
     groups[2 * WORD_GROUPS + zlib.crc32(path) % PATH_GROUPS] = 1
     assigned = float(bool(before) and before[-1].rstrip(b"\"'")[-1:] in (b"=", b":"))
-    return [len(found), *shares, np.mean(kinds[1:] != kinds[:-1]), -float(counts @ np.log2(counts)), covered, familiar, assigned, *groups]
+    return [len(found), *shares, np.sum(kinds[1:] != kinds[:-1]) / max(1, len(found) - 1), -float(counts @ np.log2(counts)), covered, familiar, assigned, *groups]
+
+
+def key_like(text: bytes) -> list[tuple[int, int]]:
+    """Begin and end of every string that may be a secret, in order; none overlaps another."""
+    spans, rest = [], bytearray(text)
+    for pattern in (_ASSIGNED, _KEY, _CANDIDATE):
+        for match in list(pattern.finditer(bytes(rest) if spans else text)):
+            begin, end = match.span(match.lastgroup or 0)
+            if match.lastgroup == "bare":
+                end = begin + len(text[begin:end].rstrip(b",;.)]}"))
+            if begin < end and (pattern is not _CANDIDATE or _DIGIT.search(match[0])):
+                spans.append((begin, end))
+                rest[begin:end] = b" " * (end - begin)
+    return sorted(spans)
 
 
 def findings_in(text: bytes | None, path: bytes | None) -> list[dict]:
     """All key-like strings of one text with their start (in characters), the text before, and features."""
     rows = []
-    for match in _CANDIDATE.finditer(text or b""):
-        if not _DIGIT.search(match[0]):
-            continue
-        before, after = text[max(0, match.start() - 60) : match.start()], text[match.end() : match.end() + 60]
+    for begin, end in key_like(text or b""):
+        found, before, after = text[begin:end], text[max(0, begin - 60) : begin], text[end : end + 60]
         rows.append({
-            "start": len(text[: match.start()].decode()), "secret": match[0].decode(), "before": before.decode(errors="ignore"),
-            "features": string_features(match[0], text, before.split(), after.split(), path or b""),
+            "start": len(text[:begin].decode()), "secret": found.decode(), "before": before.decode(errors="ignore"),
+            "features": string_features(found, text, before.split(), after.split(), path or b""),
         })
     return rows
 
@@ -95,8 +118,9 @@ def label_known() -> Column:
     formats = F.lit(False)
     for pattern in KEY_FORMATS:
         formats = formats | F.col("secret").rlike(pattern)
-    harmless = F.col("secret").rlike(r"^[0-9+/_=-]+$") | F.col("before").rlike(HARMLESS_NAMES)
-    return F.when(formats, 1).when(harmless, 0).when(F.col("before").rlike(SECRET_NAMES), 1)
+    named = F.col("before").rlike(SECRET_NAMES)
+    harmless = (F.col("secret").rlike(r"^[0-9+/_=-]+$") & ~named) | F.col("before").rlike(HARMLESS_NAMES) | F.col("secret").rlike(NO_VALUE)
+    return F.when(formats, 1).when(harmless, 0).when(named & F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[A-Za-z]"), 1)
 
 
 def judge_findings(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -125,8 +149,19 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def mask_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret of ``findings`` replaced by ``MASK``; all rows and columns stay."""
+    """``docs`` with every secret of ``findings`` replaced by ``MASK``; all rows and columns stay.
+
+    A secret is masked wherever it stands in its document. Short ones are left alone inside longer words, and
+    short plain words are masked only where they are assigned, because they may also be part of ordinary text.
+    """
     per_document = findings.where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
     joined = docs.join(per_document, docs[id_col] == F.col("_id"), "left")
-    masked = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col(text_col), lambda text, secret: F.replace(text, secret, F.lit(MASK)))
+
+    def pattern(secret: Column) -> Column:
+        quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+        assigned = F.concat(F.lit("(?<=[=:>][ \t]{0,99}[\"']?)"), quoted, F.lit(r"(?![\p{L}0-9])"))
+        apart = F.concat(F.lit("(?<![A-Za-z0-9](?=[A-Za-z0-9]))"), quoted, F.lit("(?!(?<=[A-Za-z0-9])[A-Za-z0-9])"))
+        return F.when(F.length(secret) >= 12, quoted).when(secret.rlike(r"^\p{L}+$"), assigned).otherwise(apart)
+
+    masked = F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(F.regexp_replace(text_col, F.array_join(F.transform("_secrets", pattern), "|"), F.lit(MASK)))
     return joined.withColumn(text_col, masked).select(*docs.columns)
