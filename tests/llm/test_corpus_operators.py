@@ -117,6 +117,17 @@ def test_repeated_passages_find_every_exact_repeat(spark):
     assert all(r.similarity >= 0.8 and r.n_words >= 50 for r in rows)
 
 
+def test_passages_with_a_changed_word_share_a_signature():
+    """Made-up passages of 50 words, each with one word replaced in the middle."""
+    missed = 0
+    for trial in range(1000):
+        words = [f"w{trial}x{k}" for k in range(50)]
+        texts = [" ".join(words).encode(), " ".join([*words[:25], "other", *words[26:]]).encode()]
+        owners, found = passages.signatures(*passages.shingle_codes(texts))
+        missed += not set(found[owners == 0]) & set(found[owners == 1])
+    assert missed <= 3
+
+
 def test_exact_copies_are_matched_with_the_first_of_them(spark):
     """Made-up texts: three copies, a longer text that holds them, an id with two texts, and rows without passages."""
     text = " ".join(f"word{k}" for k in range(60))
