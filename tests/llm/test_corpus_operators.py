@@ -128,6 +128,19 @@ def test_passages_with_a_changed_word_share_a_signature():
     assert missed <= 3
 
 
+def test_whole_passages_are_found_beside_shorter_quotes(spark):
+    """Made-up texts: pairs of long documents share 50 words, and short documents quote 35 of them."""
+    rows = []
+    for k in range(40):
+        shared = [f"s{k}x{n}" for n in range(50)]
+        for doc in range(2):
+            rows.append((10 * k + doc, " ".join([f"a{k}x{doc}x{n}" for n in range(60)] + shared + [f"b{k}x{doc}x{n}" for n in range(60)])))
+        for doc, begin in enumerate((0, 7, 15), 2):
+            rows.append((10 * k + doc, " ".join(shared[begin : begin + 35] + [f"c{k}x{doc}x{n}" for n in range(20)])))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(10 * k + 1, 10 * k) for k in range(40)}
+
+
 def test_exact_copies_are_matched_with_the_first_of_them(spark):
     """Made-up texts: three copies, a longer text that holds them, an id with two texts, and rows without passages."""
     text = " ".join(f"word{k}" for k in range(60))
