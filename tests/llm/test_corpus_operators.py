@@ -105,6 +105,13 @@ def test_overlaps_are_found_wherever_the_changed_words_lie():
             assert [found[0] for found in block.overlaps(f"x {text} y".encode())] == [0], (length, changed)
 
 
+def test_short_items_are_found_as_whole_lines_or_documents():
+    block = decontamination.ItemBlock([(1, ["who", "wrote", "it?"])])
+    assert list(block.overlaps(b"a line\n Who wrote it? \nmore")) == [(0, 2, 3, 1.0)]
+    assert list(block.overlaps(b"Who\nwrote it?")) == [(0, 0, 3, 1.0)]
+    assert not list(block.overlaps(b"nobody knows who wrote it? or when")) and not list(block.overlaps(None))
+
+
 def test_repeated_passages_find_every_exact_repeat(spark):
     texts = {r.doc_id: (r.text or "").encode().lower().split() for r in spark.read.parquet(f"{SF}/documents.parquet").collect()}
     holders = defaultdict(set)

@@ -63,16 +63,20 @@ def spaced_hashes(codes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]
 
 
 class ItemBlock:
-    """Hashed test items, each under the masks for its length."""
+    """Hashed test items, each under the masks for its length. Items too short for masks are looked up as whole lines."""
 
     def __init__(self, items: list[tuple[object, list[str]]]):
         self.ids = [item for item, _ in items]
         self.vocabulary: dict[str, int] = {}
         self.codes = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words], np.int32) for _, words in items]
-        self.masks = sorted({mask for codes in self.codes for mask in MASKS[min(len(codes), MIN_OVERLAP)]})
-        hashes, owners, places = [], [], []
+        self.masks = sorted({mask for codes in self.codes for mask in MASKS.get(min(len(codes), MIN_OVERLAP), ())})
+        self.short: dict[tuple[str, ...], list[int]] = {}
+        for number, (_, words) in enumerate(items):
+            if len(words) < MIN_ITEM_WORDS:
+                self.short.setdefault(tuple(words), []).append(number)
+        hashes, owners, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for number, codes in enumerate(self.codes):
-            for mask in MASKS[min(len(codes), MIN_OVERLAP)]:
+            for mask in MASKS.get(min(len(codes), MIN_OVERLAP), ()):
                 at, found = spaced_hashes(codes, mask)
                 hashes.append(found)
                 places.append(at)
@@ -96,6 +100,12 @@ class ItemBlock:
             found = agreeing_stretch(self.codes[number], codes, shift)
             if found and (number not in best or (found[1], found[2], -found[0]) > (best[number][1], best[number][2], -best[number][0])):
                 best[number] = found
+        if self.short and words:
+            begin = 0
+            for line in [*map(words_of, text.splitlines()), words]:
+                for number in self.short.get(tuple(line), ()):
+                    best.setdefault(number, (begin % len(words), len(line), 1.0))
+                begin += len(line)
         return ((number, *found) for number, found in sorted(best.items()))
 
 
@@ -118,7 +128,7 @@ def item_blocks(benchmark: DataFrame, item_col: str, text_col: str, block_words:
     items, held = [], 0
     for row in benchmark.select(item_col, text_col).toLocalIterator():
         words = words_of(row[1])
-        if len(words) >= MIN_ITEM_WORDS:
+        if words:
             items.append((row[0], words))
             held += len(words)
         if held >= block_words:
@@ -134,8 +144,8 @@ def find_overlaps(
 ) -> DataFrame:
     """``(doc_id, item_id, start_word, n_words, agreement)``: the longest overlap of each document and item.
 
-    Items of fewer than ``MIN_ITEM_WORDS`` words, null ones included, say too little to tell a leak from
-    ordinary prose and are left out. Null and empty documents overlap nothing. Repeated rows on
+    Items of fewer than ``MIN_ITEM_WORDS`` words say too little to tell a leak from ordinary prose, so they count
+    only as a whole line or a whole document. Null and empty items are left out. Null and empty documents overlap nothing. Repeated rows on
     either side each give their own rows.
     """
     item_type = benchmark.schema[item_col].dataType
