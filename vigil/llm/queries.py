@@ -7,9 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, packing, passages, quality_classifier, quality_rules, secrets, sharding, simhash, token_store, toxicity
+from vigil.llm import decontamination, packing, passages, quality_classifier, quality_rules, secrets, sharding, simhash, token_alignment, token_store, toxicity, url_filter
 from vigil.sources.store import run_folder
 
+#: Hosts and the beginnings of paths under them that are allowed or blocked.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
@@ -78,3 +81,18 @@ def secret_findings(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return passages.repeated_passages(_table(spark, root, "documents"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, root, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual the linked ids are."""
+    pieces = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+    aligned = token_alignment.align_tokens(_table(spark, root, "documents"), _tokenizer(tokenizer_dir), pieces)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), token_alignment.vocabulary_size(pieces))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
