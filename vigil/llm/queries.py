@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, packing, passages, quality_classifier, quality_rules, secrets, sharding, simhash, token_alignment, token_store, toxicity, url_filter
+from vigil.llm import decontamination, packing, passages, phrases, quality_classifier, quality_rules, secrets, sharding, simhash, token_alignment, token_store, toxicity, url_filter
 from vigil.sources.store import run_folder
 
 #: Hosts and the beginnings of paths under them that are allowed or blocked.
@@ -96,3 +96,8 @@ def aligned_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = N
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), token_alignment.vocabulary_size(pieces))
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def word_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language of the documents."""
+    return phrases.mine_phrases(_table(spark, root, "documents"))
