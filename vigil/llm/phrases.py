@@ -8,7 +8,7 @@ further pass then counts what the larger set of proposals adds, and so on until
 
 The proposals travel as a bit table of fixed size. Places that phrases share by chance only make a pass count
 more than it must. The table needs no room for the border: a task takes a phrase when both shorter ones are marked.
-Each task adds up the phrases of some million words before it hands them on.
+Each task adds up the phrases of some megabytes of text before it hands them on.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,27 +28,23 @@ from vigil.sources.store import run_folder, stored
 
 SAMPLE_SHARE = 0.25
 FILTER_BITS = 1 << 27
-WORDS_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 23
 NO_LANGUAGE = "und"
 _SEED = 42
-_STOPS = bytes.maketrans(b",;:!?\n\v\f\r", b"." * 9)
-_COUNTS = "lang string, size int, phrase string, n long"
+_ROWS_AT_ONCE = 100_000
+_STOPS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"." * 9 + b" ")
+_COUNTS = "lang string, phrase string, n long"
 
 
-class WordNumbers(dict):
-    """Numbers words as they come up. Number 0 is the full stop that stands for the end of a piece."""
-
-    def __init__(self):
-        super().__init__({b".": 0})
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-    def read(self, text: bytes | None) -> np.ndarray:
-        """The numbers of a text's words, A-Z lower-cased, with a 0 between pieces and at the end."""
-        words = (text or b"").lower().translate(_STOPS).replace(b".", b" . ").split()
-        return np.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)), 0)
+def words_of(texts: list[bytes]) -> pa.Array:
+    """The words of all texts in a row, A-Z lower-cased, with a full stop where a piece ends and after each text."""
+    data = np.frombuffer((b".".join(texts) + b".").lower().translate(_STOPS), "u1")
+    inside, stop = data != ord(" "), data == ord(".")
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1] | stop[1:] | stop[:-1]
+    before = np.cumsum(inside, dtype=np.int64)
+    offsets = np.append(before[starts] - 1, before[-1])
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
 
 
 def _turn(codes: np.ndarray) -> np.ndarray:
@@ -73,18 +70,21 @@ def marked(table: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
 
 def distinct_phrases(ids: np.ndarray, starts: np.ndarray, size: int, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
     """A start of each distinct phrase of ``size`` words that begins at ``starts``, and how often it does."""
+    if not len(starts):
+        return starts, starts
     keys, values = ids[starts], vocabulary
     for k in range(1, size):
         if values * vocabulary >= 1 << 62:
             distinct, keys = np.unique(keys, return_inverse=True)
             values = len(distinct)
         keys, values = keys * vocabulary + ids[starts + k], values * vocabulary
-    _, first, counts = np.unique(keys, return_index=True, return_counts=True)
-    return starts[first], counts
+    order = np.argsort(keys)
+    edges = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return starts[order[edges]], np.diff(edges, append=len(keys))
 
 
 def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None = None, counted: np.ndarray | None = None) -> DataFrame:
-    """``(lang, size, phrase, n)``: occurrences of phrases of up to ``max_words`` words in ``docs(lang, text)``.
+    """``(lang, phrase, n, size)``: occurrences of phrases of up to ``max_words`` words in ``docs(lang, text)``.
 
     With a table ``proposed``, longer phrases count only if both phrases one word shorter within them are marked.
     Phrases for which that held in the table ``counted`` are left out, single words too. The empty
@@ -92,16 +92,20 @@ def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None =
     """
     tables = docs.sparkSession.sparkContext.broadcast((proposed, counted))
 
-    def phrases(lang: str, ids: np.ndarray, names: list[bytes], word_codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def phrases(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
         proposed, counted = tables.value
-        whole, codes = ids > 0, np.full(len(ids) + 1, xxhash.xxh64_intdigest(lang, _SEED), np.uint64)
+        words = words_of(texts).dictionary_encode()
+        names, ids = words.dictionary, np.asarray(words.indices).astype(np.int64)
+        word_codes = np.fromiter((xxhash.xxh64_intdigest(w, _SEED) for w in names.to_pylist()), np.uint64, len(names))
+        is_word = ids != names.index(b".").as_py()
+        whole, codes = is_word, np.full(len(ids) + 1, xxhash.xxh64_intdigest(lang, _SEED), np.uint64)
         if counted is None:
-            yield record(_COUNTS, [lang], pa.array([0], pa.int32()), [""], [int(whole.sum())])
+            yield record(_COUNTS, [lang], [""], [int(whole.sum())])
         for size in range(1, max_words + 1):
             if size == 1:
                 taken = whole if counted is None else np.zeros(len(ids), bool)
             else:
-                whole = whole[:-1] & (ids[size - 1 :] > 0)
+                whole = whole[:-1] & is_word[size - 1 :]
                 inside = marked(proposed, codes)
                 taken = whole & inside[:-1] & inside[1:]
                 if counted is not None:
@@ -109,31 +113,29 @@ def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None =
                     taken &= ~(before[:-1] & before[1:])
             codes = _turn(codes[:-1]) ^ word_codes[ids[size - 1 :]]
             starts, counts = distinct_phrases(ids, np.flatnonzero(taken), size, len(names))
-            words = [map(names.__getitem__, ids[starts + k].tolist()) for k in range(size)]
-            text = pa.array(list(map(b" ".join, zip(*words, strict=True))), pa.binary()).cast(pa.string())
-            yield record(_COUNTS, pa.array([lang] * len(starts), pa.string()), np.full(len(starts), size, np.int32), text, counts.astype(np.int64))
+            for at in range(0, len(starts), _ROWS_AT_ONCE):
+                some, n = starts[at : at + _ROWS_AT_ONCE], counts[at : at + _ROWS_AT_ONCE]
+                text = pc.binary_join_element_wise(*(names.take(pa.array(ids[some + k])) for k in range(size)), pa.scalar(b" ", pa.large_binary()))
+                yield record(_COUNTS, pa.array([lang] * len(some), pa.string()), text.cast(pa.binary()).cast(pa.string()), n.astype(np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, held, size = WordNumbers(), defaultdict(list), 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            names = list(numbers)
-            word_codes = np.fromiter((xxhash.xxh64_intdigest(w, _SEED) for w in names), np.uint64, len(names))
-            for lang, ids in held.items():
-                yield from phrases(lang, np.concatenate(ids), names, word_codes)
-
+        held, size = defaultdict(list), 0
         for batch in batches:
             for part in slices(batch, "text"):
                 for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist(), strict=True):
-                    held[lang].append(numbers.read(text))
-                    size += len(held[lang][-1])
-                if size >= WORDS_AT_ONCE:
-                    yield from flush()
-                    numbers, held, size = WordNumbers(), defaultdict(list), 0
-        yield from flush()
+                    held[lang].append(text or b"")
+                    size += len(text or b"")
+                if size >= BYTES_AT_ONCE:
+                    for lang in list(held):
+                        yield from phrases(lang, held.pop(lang))
+                    size = 0
+        for lang in list(held):
+            yield from phrases(lang, held.pop(lang))
 
     counts = docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, _COUNTS)
-    return counts.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+    # Tasks have added up their phrases, so rows go to their places before Spark adds up the rest.
+    summed = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return summed.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ", -1))))
 
 
 def mark_phrases(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
@@ -153,10 +155,10 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, sample_sha
     number of passes over the texts, never the result.
     """
     folder = run_folder(docs.sparkSession, "phrases")
-    sample = count_phrases(docs.sample(sample_share, seed=_SEED), max_words - 1).where((F.col("size") > 0) & (F.col("n") >= max(2, int(min_count * sample_share / 2))))
+    sample = count_phrases(docs.sample(sample_share, seed=_SEED), max_words - 1).where((F.col("phrase") != "") & (F.col("n") >= max(2, int(min_count * sample_share / 2))))
     proposed, counted, found = mark_phrases(sample, np.zeros(filter_bits // 64, np.uint64)), None, []
     while not found or (proposed != counted).any():
-        passed = count_phrases(docs, max_words, proposed, counted).where((F.col("n") >= min_count) | (F.col("size") == 0))
+        passed = count_phrases(docs, max_words, proposed, counted).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
         found.append(stored(passed, f"{folder}/pass-{len(found)}"))
         counted, proposed = proposed, mark_phrases(found[-1].where(F.col("size").between(1, max_words - 1)), proposed)
     return docs.sparkSession.read.schema(found[0].schema).parquet(*(f"{folder}/pass-{k}" for k in range(len(found))))
