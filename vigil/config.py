@@ -72,7 +72,7 @@ DRUG_EXCLUSIONS = (
 REACTION_EXCLUSIONS = ("safetyreportid", "index", "reaction_key")
 
 # Columns added by storage (partition columns) that are never features.
-STORAGE_COLUMNS = ("batch",)
+STORAGE_COLUMNS = ("batch", "id_range")
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,8 @@ folder (``spark.checkpoint.dir``), in a fresh folder per run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ from vigil.operators.versions import exact_duplicate_reports as identical_rows
 from vigil.operators.versions import latest_report_versions as latest_versions
 from vigil.plans.case_tables import flat_drugs, flat_reactions
 from vigil.plans.case_tables import patients_table as patients_table_of
-from vigil.plans import loads
+from vigil.plans import case_store, loads
 from vigil.plans.context import CaseData
 from vigil.sources import documents, store
 from vigil.sources.tables import year_scan as scan_year
@@ -443,7 +445,7 @@ def explode_reports(spark: SparkSession, root: str) -> DataFrame:
     split = documents.split_documents(CaseData(spark, root).raw_exports)
     elements = documents.document_elements(split)
     return elements.select(
-        "file_id", F.col("position").cast("int"), F.get_json_object("element", f"$.{ID}").alias(ID)
+        "file_id", F.col("position").cast("int"), documents.plain_id(F.get_json_object("element", f"$.{ID}")).alias(ID)
     )
 
 
@@ -524,6 +526,30 @@ def quarterly_merge(spark: SparkSession, root: str) -> DataFrame:
     return store.read_stored(spark, folder, "current_2").select(*loads.CURRENT_COLUMNS)
 
 
+def current_case_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store the four tables over each case's current row alone; rows and cases stored in each table."""
+    folder = folder or store.run_folder(spark, "current_cases")
+    case_store.build_store(spark, CaseData(spark, root).reports_with_arrival, folder, cfg=CFG)
+    return case_store.stored_cases(spark, folder, CFG)
+
+
+def quarterly_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Merge the newest raw deliveries into the store of current cases; what changed for each delivered case.
+
+    The store in ``folder`` is kept between runs: it is built from the report rows only if it does not exist
+    yet, and a second run with the same deliveries leaves it as it is. Without ``folder`` a new store is made.
+    Damaged files and elements without an id go to quarantine tables below ``deliveries``, a new folder for each run.
+    """
+    data, folder = CaseData(spark, root), folder or store.run_folder(spark, "current_cases")
+    if case_store.ids_per_range_of(spark, folder) is None:
+        case_store.build_store(spark, data.reports_with_arrival, folder, cfg=CFG)
+    received = f"{folder}/deliveries/{uuid.uuid4().hex}"
+    loads.ingest_documents(spark, data.raw_exports, received, CFG)
+    arrivals = data.raw_exports.select(F.col("file_id").alias(CFG.file_col), F.col("received_at").alias("arrived_at"))
+    delivered = store.read_stored(spark, received, "reports").join(arrivals, on=CFG.file_col, how="left")
+    return case_store.refresh_store(spark, delivered, folder, CFG)
+
+
 # --- sketches, graphs and models -------------------------------------------
 
 
