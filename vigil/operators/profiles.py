@@ -20,6 +20,7 @@ Plan shape, chosen for very large tables:
 
 from __future__ import annotations
 
+from copy import copy
 from typing import Iterable
 
 from pyspark.sql import DataFrame
@@ -124,6 +125,14 @@ def child_profile_long(
     )
 
 
+def child_pair_profile(children: DataFrame, outcomes: DataFrame, first: str, second: str, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(first, second, cases, deaths)`` per pair of values in one child row; nulls are values, deaths count joined rows."""
+    values = children.select(cfg.id_col, first, second)
+    per_id = values.groupBy(cfg.id_col, first, second).agg(F.count(F.lit(1)).alias("_n"))
+    joined = per_id.join(outcomes, on=cfg.id_col, how="inner")
+    return joined.groupBy(first, second).agg(F.count(F.lit(1)).alias("cases"), F.sum(F.col("_n") * F.col("_flagged")).cast("long").alias("deaths"))
+
+
 def feature_catalog_names(tables: dict, cfg: CaseConfig = DEFAULT_CONFIG) -> dict:
     """``{entity: [feature, ...]}``: each table's columns minus its exclusion list."""
     return {
@@ -149,6 +158,13 @@ class Profiler:
         self.patients = exclude_bad_cases(tables["patients"], self.bad_ids, cfg)
         self.outcomes = patient_outcomes(self.patients, cfg)
 
+    def of_cases(self, ids: DataFrame) -> Profiler:
+        """The same profiles over the cases in ``ids`` only, with all their rows."""
+        narrowed = copy(self)
+        narrowed.patients = self.patients.join(ids, on=self.cfg.id_col, how="left_semi")
+        narrowed.outcomes = patient_outcomes(narrowed.patients, self.cfg)
+        return narrowed
+
     def features(self) -> dict:
         return feature_catalog_names(self.tables, self.cfg)
 

@@ -120,6 +120,14 @@ def text_variant_terms(reactions: DataFrame, term_col: str = "reactionmeddrapt")
     return per_term.where(F.col("variants") >= 2)
 
 
+def code_variants(rows: DataFrame, code_col: str = "occurcountry") -> DataFrame:
+    """``(code, normal_code, rows)`` of codes as stored whose normal form has another spelling too; nulls are left out."""
+    spellings = rows.where(F.col(code_col).isNotNull()).groupBy(code_col).agg(F.count(F.lit(1)).alias("rows"))
+    spellings = spellings.withColumn("normal_code", normal_term(F.col(code_col)))
+    several = spellings.groupBy("normal_code").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return spellings.join(several, on="normal_code").select(code_col, "normal_code", "rows")
+
+
 def bad_case_rate_by_year(reports_with_arrival: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per data year: distinct reports, those with a contradictory drug in that year's rows, and the share."""
     drugs = F.col(f"{cfg.patient_col}.{cfg.drug_list}")

@@ -19,7 +19,7 @@ from vigil.functions.dates import parse_report_date
 from vigil.functions.keys import child_key
 from vigil.functions.numeric import round_half_even, text_number
 from vigil.functions.text import normal_code, unknown_to_null
-from vigil.operators import components, model, nested, quality, signals, sketches, summaries
+from vigil.operators import cohorts, components, model, nested, profiles, quality, signals, sketches, summaries
 from vigil.operators.cleaning import cardinality_filter, number_in_group, rank_in_group
 from vigil.operators.profiles import attach_outcome as join_outcome
 from vigil.operators.profiles import feature_catalog as catalog_frame
@@ -256,6 +256,32 @@ def all_profiles(spark: SparkSession, root: str) -> DataFrame:
     return CaseData(spark, root).profiler.all_profiles()
 
 
+def reaction_outcome_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and row-counted deaths per reaction term and outcome code, bad cases left out."""
+    profiler = CaseData(spark, root).profiler
+    return profiles.child_pair_profile(profiler.tables["reactions"], profiler.outcomes, "reactionmeddrapt", "reactionoutcome", CFG)
+
+
+#: Women who took one brand.
+COHORT = (("patients", "patientsex", "2"), ("drugs", "brand_name", "VELMORANE"))
+
+
+def cohort_profile(spark: SparkSession, root: str, conditions: tuple = COHORT, entity: str = "reactions", feature: str = "reactionmeddrapt") -> DataFrame:
+    """Cases and deaths per value of a feature over the cases that meet all conditions, bad cases left out.
+
+    A condition is an entity, one of its features and a value; all rows of the chosen cases are profiled.
+    """
+    profiler = CaseData(spark, root).profiler
+    if conditions:
+        profiler = profiler.of_cases(cohorts.cohort_ids(profiler.tables, conditions, CFG))
+    return profiler.profile(entity, feature)
+
+
+def bad_case_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Cases and deaths that each minimum length of the product lists would exclude as contradictory."""
+    return cohorts.bad_case_sensitivity(CaseData(spark, root).reports, cfg=CFG)
+
+
 def _one_profile(spark, root, entity, feature):
     profile = CaseData(spark, root).profiler.profile(entity, feature)
     return profile.select(F.lit(entity).alias("entity"), F.lit(feature).alias("feature"), "value", "cases", "deaths")
@@ -358,6 +384,11 @@ def text_variant_terms(spark: SparkSession, root: str) -> DataFrame:
     return quality.text_variant_terms(flat_reactions(CaseData(spark, root).reports, CFG), CFG.reaction_order_col)
 
 
+def country_code_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrence country codes that differ from another one only in letter case or spacing."""
+    return quality.code_variants(CaseData(spark, root).reports.select("occurcountry"))
+
+
 def bad_case_rate_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Share of reports per data year that contain a contradictory drug."""
     return quality.bad_case_rate_by_year(CaseData(spark, root).reports_with_arrival, CFG)

@@ -91,9 +91,13 @@ def jdbc_ready(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+#: Names that columns take in a database, where they are spelled with a hyphen.
+JDBC_NAMES = {"drug_key": "drug-key", "reaction_key": "reaction-key"}
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict, batch_size: int = 10_000, num_partitions: int | None = None) -> None:
-    """Write one table through JDBC (one connection per partition, batched inserts)."""
-    writer = jdbc_ready(df).write.mode(mode).option("batchsize", batch_size)
+    """Write one table through JDBC (one connection per partition, batched inserts) under its ``JDBC_NAMES``."""
+    writer = jdbc_ready(df).withColumnsRenamed(JDBC_NAMES).write.mode(mode).option("batchsize", batch_size)
     if num_partitions:
         writer = writer.option("numPartitions", num_partitions)
     writer.jdbc(url, table, properties=properties)
