@@ -9,7 +9,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 18
+_SEEN_BITS = 22
+_WORDS_AT_ONCE = 1 << 13
 _SPACE = re.compile(r"\s")
 _SPACE_RUN = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
@@ -20,7 +22,8 @@ class TextEncoder:
 
     Byte-level BPE never merges across the start of a word that follows a single space. Such a
     tokenizer is asked for each word once, and a text's ids are its words' ids in a row. Other
-    tokenizers encode whole texts. About ``REMEMBERED_WORDS`` words are kept; common words come first.
+    tokenizers encode whole texts. About ``REMEMBERED_WORDS`` words are kept. When half of them are taken, only words that come up
+    in a second batch are kept, so that rare words don't fill the memory.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -33,26 +36,34 @@ class TextEncoder:
         self.line_end = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.firsts: dict[str, bytes] = {}
         self.others: dict[str, bytes] = {}
+        self.seen = bytearray(1 << _SEEN_BITS)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Words go to the tokenizer as lines of one text, which is cut at the line ends again."""
-        if not words:
-            return []
-        ids = self._encode(["\n".join(words)])[0]
-        cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end[0])
-        return [ids[begin:end] for begin, end in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
+        """Ids of each word. Some thousand at a time go to the tokenizer as lines of one text, which is cut at the line ends again."""
+        found: list[bytes] = []
+        for at in range(0, len(words), _WORDS_AT_ONCE):
+            ids = self._encode(["\n".join(words[at : at + _WORDS_AT_ONCE])])[0]
+            cuts = 4 * np.flatnonzero(np.frombuffer(ids, "<u4") == self.line_end[0])
+            found += [ids[begin:end] for begin, end in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
+        return found
 
     def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> list[str]:
-        """Encode words not yet in ``known``; returns those to forget again because it is full."""
+        """Encode words not yet in ``known``; returns those to forget again after this batch."""
         unseen = list(words.difference(known))
         spaced = [w for w in unseen if not w or _SPACE.search(w)]
         known.update(zip(spaced, self._encode([before + w for w in spaced]), strict=True))
         plain = [w for w in unseen if w not in known]
         known.update(zip(plain, self._encode_words([before + w for w in plain]), strict=True))
-        return unseen if len(known) > REMEMBERED_WORDS else []
+        if len(known) <= REMEMBERED_WORDS // 2:
+            return []
+        places = [hash(w) & ((1 << _SEEN_BITS) - 1) for w in unseen]
+        rare = unseen if len(known) > REMEMBERED_WORDS + len(unseen) else [w for w, place in zip(unseen, places, strict=True) if not self.seen[place]]
+        for place in places:
+            self.seen[place] = 1
+        return rare
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
