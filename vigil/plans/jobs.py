@@ -373,9 +373,14 @@ def late_reports(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_reports(CaseData(spark, root).reports_with_arrival, CFG)
 
 
-def redelivery_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """Export paths delivered more than once: the kept delivery and the rows of the dropped ones."""
+def redelivery_dedupe(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Export paths delivered more than once: the kept delivery and the rows of the dropped ones.
+
+    The four case tables are stored without the dropped rows.
+    """
     data = CaseData(spark, root)
+    kept = quality.remove_redelivered(data.reports, data.manifest, CFG)
+    loads.full_reload(spark, kept, folder or store.run_folder(spark, "redelivery_dedupe"), CFG)
     return quality.redelivery_dedupe(data.manifest, data.reports, CFG)
 
 
@@ -515,10 +520,9 @@ def batch_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Store the four tables, then read them back in parallel: rows and distinct report ids."""
-    folder = store.run_folder(spark, "table_scan")
-    loads.full_reload(spark, CaseData(spark, root).reports, folder, CFG)
-    return loads.table_scan(spark, folder, CFG)
+    """Store the four tables in buckets by report id, then read them back in parallel: rows and distinct report ids."""
+    tables = store.write_bucketed(CaseData(spark, root).tables.as_dict(), store.run_folder(spark, "table_scan"), ID)
+    return loads.count_tables(tables, CFG)
 
 
 def profile_build(spark: SparkSession, root: str) -> DataFrame:
@@ -539,22 +543,17 @@ def jdbc_append(spark: SparkSession, root: str) -> DataFrame:
     return loads.jdbc_batches(spark, data.reports, data.manifest, url, dict(store.DERBY_PROPERTIES), cfg=CFG)
 
 
-def quarterly_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the newest raw deliveries into the stored one-row-per-case current table."""
+def quarterly_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Upsert the newest raw deliveries into a stored table with one row per case, kept in ``folder`` between runs."""
     data = CaseData(spark, root)
-    folder = store.run_folder(spark, "quarterly_merge")
+    folder = folder or store.run_folder(spark, "quarterly_merge")
     arrivals = data.manifest.select(F.col("file_id").alias(CFG.file_col), "arrived_at")
-    base = loads.merge_current(None, loads.merge_candidates(data.reports, arrivals, CFG))
-    store.write_parquet(base, f"{folder}/current_1")
     split = documents.split_documents(data.raw_exports)
     elements = documents.document_elements(split).where(F.get_json_object("element", f"$.{ID}").isNotNull())
     raw_reports = documents.reports_from_documents(elements, CFG)
     raw_arrivals = data.raw_exports.select(F.col("file_id").alias(CFG.file_col), F.col("received_at").alias("arrived_at"))
-    merged = loads.merge_current(
-        store.read_stored(spark, folder, "current_1"), loads.merge_candidates(raw_reports, raw_arrivals, CFG)
-    )
-    store.write_parquet(merged, f"{folder}/current_2")
-    return store.read_stored(spark, folder, "current_2").select(*loads.CURRENT_COLUMNS)
+    loads.merge_into_current(spark, loads.merge_candidates(data.reports, arrivals, CFG), folder)
+    return loads.merge_into_current(spark, loads.merge_candidates(raw_reports, raw_arrivals, CFG), folder).select(*loads.CURRENT_COLUMNS)
 
 
 def current_case_tables(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -85,24 +85,24 @@ def refresh_tables(spark: SparkSession, reports: DataFrame, folder: str, checkpo
 def bad_case_alerts(spark: SparkSession, reports: DataFrame, manifest: DataFrame, folder: str, checkpoint: str, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
     """One alert per case, the first time a contradictory drug for it arrives.
 
-    Contradictory rows are joined to the (static) manifest for their arrival
-    time and deduplicated on the report id by Spark's streaming state store,
-    which keeps one entry per alerted case across micro-batches and restarts.
-    Alerts go to an append-only Parquet sink with exactly-once commits.
+    Each micro-batch finds its contradictory cases, names the file that arrived first by the (static) manifest, and leaves
+    out cases alerted in earlier micro-batches. Files of one micro-batch may come in any order, so a backlog is best read
+    in one. Alerts are stored under their own epoch, so a replay never alerts twice.
     """
     drugs = F.col(f"{cfg.patient_col}.{cfg.drug_list}")
-    bad = reports.where(report_has_contradiction(drugs, cfg.product_col, cfg.bad_case_minimums))
     files = manifest.select(F.col("file_id").alias(cfg.file_col), F.col("arrived_at"))
-    alerts = (
-        bad.select(cfg.id_col, cfg.file_col)
-        .join(files, on=cfg.file_col, how="left")
-        .dropDuplicates([cfg.id_col])
-        .select(cfg.id_col, F.col(cfg.file_col).alias("first_file_id"), F.col("arrived_at").alias("first_arrived_at"))
-    )
-    _run(alerts.writeStream.format("parquet").option("path", f"{folder}/alerts").outputMode("append"), checkpoint)
-    return _read_or_empty(
-        spark, f"{folder}/alerts", f"{cfg.id_col} string, first_file_id bigint, first_arrived_at timestamp_ntz"
-    )
+    columns = f"{cfg.id_col} string, first_file_id bigint, first_arrived_at timestamp_ntz"
+
+    def alert(batch: DataFrame, epoch_id: int) -> None:
+        bad = batch.where(report_has_contradiction(drugs, cfg.product_col, cfg.bad_case_minimums)).select(cfg.id_col, cfg.file_col)
+        arrived = bad.join(files, on=cfg.file_col, how="left").groupBy(cfg.id_col)
+        first = arrived.agg(F.min(F.struct(F.col("arrived_at").isNull(), "arrived_at", cfg.file_col)).alias("_first"))
+        alerts = first.select(cfg.id_col, F.col(f"_first.{cfg.file_col}").alias("first_file_id"), F.col("_first.arrived_at").alias("first_arrived_at"))
+        earlier = _read_or_empty(spark, f"{folder}/alerts", f"{columns}, epoch bigint").where(F.col("epoch") < epoch_id)
+        write_epoch(alerts.join(earlier, on=cfg.id_col, how="left_anti"), f"{folder}/alerts", epoch_id)
+
+    _run(reports.writeStream.foreachBatch(alert), checkpoint)
+    return _read_or_empty(spark, f"{folder}/alerts", f"{columns}, epoch bigint").drop("epoch")
 
 
 def country_profile(spark: SparkSession, reports: DataFrame, folder: str, checkpoint: str, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
