@@ -30,3 +30,19 @@ def test_year_scan_pushes_file_filter(spark, sf001):
     pushed = plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
     assert "In(file_id" in pushed or "EqualTo(file_id" in pushed
     assert df.count() > 0
+
+
+def test_counting_per_report_moves_no_multiplied_rows(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profiler = jobs.CaseData(spark, sf001).profiler
+        plan = _plan(profiler.long("patients", profiler.features()["patients"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Patients and bad ids by report id, then the counts by value.
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_plain_projections_of_drugs_move_no_rows(spark, sf001):
+    for job in (jobs.array_length, jobs.first_element_job, jobs.unknown_to_null_job, jobs.flatten_nested, jobs.drop_optional, jobs.cardinality_filter_job):
+        assert "Exchange" not in _plan(job(spark, sf001))

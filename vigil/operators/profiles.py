@@ -72,11 +72,13 @@ def value_text(df: DataFrame, name: str):
 
 
 def feature_values(df: DataFrame, features: Iterable[str], keep: Iterable[str]) -> DataFrame:
-    """Long form ``(keep..., feature, value)``: one row per input row and feature; nulls kept."""
-    features = list(features)
-    keep = list(keep)
-    texts = df.select(*[F.col(k) for k in keep], *[value_text(df, f).alias(f) for f in features])
-    return texts.unpivot(keep, features, "feature", "value")
+    """Long form ``(keep..., feature, value)``: one row per input row and feature; nulls kept.
+
+    Rows are multiplied where they are. Unlike ``unpivot``, this keeps their partitioning by report id, so
+    that counting per id needs no further shuffle of the multiplied rows.
+    """
+    values = [F.struct(F.lit(f).alias("feature"), value_text(df, f).alias("value")) for f in features]
+    return df.select(*[F.col(k) for k in keep], F.inline(F.array(*values)))
 
 
 def patient_profile_long(patients: DataFrame, features: Iterable[str], cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:

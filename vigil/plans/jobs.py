@@ -78,12 +78,12 @@ def project_entity(spark: SparkSession, root: str) -> DataFrame:
 
 def flatten_nested(spark: SparkSession, root: str) -> DataFrame:
     """One row per drug element with every leaf as a column; product lists stay lists."""
-    return flat_drugs(CaseData(spark, root).reports, CFG)
+    return flat_drugs(CaseData(spark, root).reports, CFG, spread=False)
 
 
 def drop_optional(spark: SparkSession, root: str) -> DataFrame:
     """Flattened drug rows without the optional ``drugrecurrence`` column."""
-    return nested.drop_optional(flat_drugs(CaseData(spark, root).reports, CFG), CFG.optional_drug_col)
+    return nested.drop_optional(flat_drugs(CaseData(spark, root).reports, CFG, spread=False), CFG.optional_drug_col)
 
 
 def explode_children(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def rebalance_exploded(spark: SparkSession, root: str) -> DataFrame:
 
 def cardinality_filter_job(spark: SparkSession, root: str) -> DataFrame:
     """Drug elements whose route, manufacturer or product-type lists contradict themselves."""
-    drugs = flat_drugs(CaseData(spark, root).reports, CFG)
+    drugs = flat_drugs(CaseData(spark, root).reports, CFG, spread=False)
     bad = cardinality_filter(drugs, CFG.bad_case_minimums)
     return bad.select(
         ID,
@@ -115,7 +115,7 @@ def cardinality_filter_job(spark: SparkSession, root: str) -> DataFrame:
 
 def array_length(spark: SparkSession, root: str) -> DataFrame:
     """Entry counts of the route, manufacturer, product-type and brand lists per drug."""
-    drugs = flat_drugs(CaseData(spark, root).reports, CFG)
+    drugs = flat_drugs(CaseData(spark, root).reports, CFG, spread=False)
     return drugs.select(
         ID,
         list_length("route").alias("route_count"),
@@ -127,13 +127,13 @@ def array_length(spark: SparkSession, root: str) -> DataFrame:
 
 def first_element_job(spark: SparkSession, root: str) -> DataFrame:
     """Each of the 17 product lists of a drug replaced by its first element."""
-    drugs = flat_drugs(CaseData(spark, root).reports, CFG)
+    drugs = flat_drugs(CaseData(spark, root).reports, CFG, spread=False)
     return drugs.select(ID, *[first_element(c).alias(c) for c in CFG.product_lists])
 
 
 def unknown_to_null_job(spark: SparkSession, root: str) -> DataFrame:
     """Drug indications with the ``UNK`` marker nulled, next to the original text."""
-    drugs = flat_drugs(CaseData(spark, root).reports, CFG)
+    drugs = flat_drugs(CaseData(spark, root).reports, CFG, spread=False)
     return drugs.select(
         ID,
         F.col(CFG.indication_col).alias("indication_text"),
