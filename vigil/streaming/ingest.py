@@ -45,12 +45,14 @@ def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
     store.write_parquet(df.withColumn("epoch", F.lit(epoch_id).cast("long")), path, mode="overwrite", partition_by="epoch", dynamic=True)
 
 
-def _run(stream_writer, checkpoint: str) -> None:
+def run_to_end(stream_writer, checkpoint: str) -> None:
+    """Process everything that has arrived since the last run, then stop."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The stored table at ``path``, or an empty one with ``schema`` while nothing is stored there."""
     try:
         return spark.read.parquet(path)
     except Exception as error:
@@ -69,9 +71,9 @@ def refresh_tables(spark: SparkSession, reports: DataFrame, folder: str, checkpo
         for name, df in build_case_tables(batch, cfg).as_dict().items():
             write_epoch(df, f"{folder}/{name}", epoch_id)
 
-    _run(reports.writeStream.foreachBatch(load), checkpoint)
+    run_to_end(reports.writeStream.foreachBatch(load), checkpoint)
     parts = [
-        _read_or_empty(spark, f"{folder}/{name}", f"{cfg.id_col} string")
+        read_or_empty(spark, f"{folder}/{name}", f"{cfg.id_col} string")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in store.TABLE_NAMES
@@ -98,11 +100,11 @@ def bad_case_alerts(spark: SparkSession, reports: DataFrame, manifest: DataFrame
         arrived = bad.join(files, on=cfg.file_col, how="left").groupBy(cfg.id_col)
         first = arrived.agg(F.min(F.struct(F.col("arrived_at").isNull(), "arrived_at", cfg.file_col)).alias("_first"))
         alerts = first.select(cfg.id_col, F.col(f"_first.{cfg.file_col}").alias("first_file_id"), F.col("_first.arrived_at").alias("first_arrived_at"))
-        earlier = _read_or_empty(spark, f"{folder}/alerts", f"{columns}, epoch bigint").where(F.col("epoch") < epoch_id)
+        earlier = read_or_empty(spark, f"{folder}/alerts", f"{columns}, epoch bigint").where(F.col("epoch") < epoch_id)
         write_epoch(alerts.join(earlier, on=cfg.id_col, how="left_anti"), f"{folder}/alerts", epoch_id)
 
-    _run(reports.writeStream.foreachBatch(alert), checkpoint)
-    return _read_or_empty(spark, f"{folder}/alerts", f"{columns}, epoch bigint").drop("epoch")
+    run_to_end(reports.writeStream.foreachBatch(alert), checkpoint)
+    return read_or_empty(spark, f"{folder}/alerts", f"{columns}, epoch bigint").drop("epoch")
 
 
 def country_profile(spark: SparkSession, reports: DataFrame, folder: str, checkpoint: str, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -128,8 +130,8 @@ def country_profile(spark: SparkSession, reports: DataFrame, folder: str, checkp
         profile = Profiler(tables, cfg).profile("patients", "occurcountry")
         store.write_parquet(profile, f"{folder}/profile", mode="overwrite")
 
-    _run(reports.writeStream.foreachBatch(update), checkpoint)
-    return _read_or_empty(spark, f"{folder}/profile", "value string, cases bigint, deaths bigint")
+    run_to_end(reports.writeStream.foreachBatch(update), checkpoint)
+    return read_or_empty(spark, f"{folder}/profile", "value string, cases bigint, deaths bigint")
 
 
 def file_arrivals(spark: SparkSession, manifest: DataFrame, folder: str, checkpoint: str) -> DataFrame:
@@ -148,8 +150,8 @@ def file_arrivals(spark: SparkSession, manifest: DataFrame, folder: str, checkpo
     def save(batch: DataFrame, epoch_id: int) -> None:
         store.write_parquet(batch, f"{folder}/weekly", mode="overwrite")
 
-    _run(snapshot.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
-    return _read_or_empty(spark, f"{folder}/weekly", "week_start timestamp_ntz, files bigint, paths bigint, bytes bigint")
+    run_to_end(snapshot.writeStream.outputMode("complete").foreachBatch(save), checkpoint)
+    return read_or_empty(spark, f"{folder}/weekly", "week_start timestamp_ntz, files bigint, paths bigint, bytes bigint")
 
 
 def raw_ingest(spark: SparkSession, raw: DataFrame, folder: str, checkpoint: str, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -170,6 +172,6 @@ def raw_ingest(spark: SparkSession, raw: DataFrame, folder: str, checkpoint: str
         write_epoch(docs.reports_from_documents(elements.where(has_id), cfg), f"{folder}/reports", epoch_id)
         write_epoch(docs.ingest_summary(split, elements, cfg), f"{folder}/summary", epoch_id)
 
-    _run(raw.writeStream.foreachBatch(ingest), checkpoint)
-    summary = _read_or_empty(spark, f"{folder}/summary", "file_id bigint, status string, elements bigint, missing_id bigint")
+    run_to_end(raw.writeStream.foreachBatch(ingest), checkpoint)
+    summary = read_or_empty(spark, f"{folder}/summary", "file_id bigint, status string, elements bigint, missing_id bigint")
     return summary.drop("epoch") if "epoch" in summary.columns else summary
