@@ -171,4 +171,4 @@ def find_overlaps(
 def without_overlaps(docs: DataFrame, overlaps: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Rows of ``docs`` whose id is in no overlap; rows with a null id stay."""
     leaked = overlaps.select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, docs[id_col] == F.col("_leaked"), "left_anti")
+    return docs.join(leaked, docs[id_col] == leaked["_leaked"], "left_anti")

@@ -153,9 +153,10 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", t
 
     A secret is masked wherever it stands in its document. Short ones are left alone inside longer words, and
     short plain words are masked only where they are assigned, because they may also be part of ordinary text.
+    Null and empty texts and rows with a null id stay as they are. Rows that share an id are masked alike.
     """
     per_document = findings.where("is_secret").groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
-    joined = docs.join(per_document, docs[id_col] == F.col("_id"), "left")
+    joined, text, found = docs.join(per_document, docs[id_col] == per_document["_id"], "left"), docs[text_col], per_document["_secrets"]
 
     def pattern(secret: Column) -> Column:
         quoted = F.concat(F.lit(r"\Q"), F.replace(secret, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
@@ -163,5 +164,5 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id", t
         apart = F.concat(F.lit("(?<![A-Za-z0-9](?=[A-Za-z0-9]))"), quoted, F.lit("(?!(?<=[A-Za-z0-9])[A-Za-z0-9])"))
         return F.when(F.length(secret) >= 12, quoted).when(secret.rlike(r"^\p{L}+$"), assigned).otherwise(apart)
 
-    masked = F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(F.regexp_replace(text_col, F.array_join(F.transform("_secrets", pattern), "|"), F.lit(MASK)))
-    return joined.withColumn(text_col, masked).select(*docs.columns)
+    masked = F.when(found.isNull(), text).otherwise(F.regexp_replace(text, F.array_join(F.transform(found, pattern), "|"), F.lit(MASK)))
+    return joined.select(*(masked.alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns))

@@ -33,7 +33,10 @@ def assign_shards(rows: DataFrame, order_by: list[str], size_col: str, shards: i
     take each other's place. Existing columns named ``shard`` or ``slot`` are replaced. An empty table
     gives an empty result. With fewer rows than shards some shards stay empty.
     """
-    rows = rows.drop("shard", "slot")
+    names = rows.drop("shard", "slot").columns
+    short = {name: f"column{k}" for k, name in enumerate(names)}  # No column name of the caller can clash with those added below.
+    rows = rows.select(*(F.col(f"`{name}`").alias(column) for name, column in short.items()))
+    order_by, size_col = [short[name] for name in order_by], short[size_col]
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen, count = TaskContext.get().partitionId(), 0, 0
@@ -57,7 +60,7 @@ def assign_shards(rows: DataFrame, order_by: list[str], size_col: str, shards: i
     cut = F.least(F.lit(shards - 1), F.floor(middle.cast("decimal(20,0)") * shards / F.lit(2 * all_bytes).cast("decimal(20,0)"))).cast("int")
     numbered = placed.join(offsets, on="_part").withColumn("shard", cut).withColumn("_row", F.col("_rows_before") + F.col("_part_rows"))
     firsts = numbered.groupBy("shard").agg(F.min("_row").alias("_first"))
-    return numbered.join(firsts, on="shard").select(*(F.col(f"`{c}`") for c in rows.columns), "shard", (F.col("_row") - F.col("_first")).alias("slot"))
+    return numbered.join(firsts, on="shard").select(*(F.col(column).alias(name) for name, column in short.items()), "shard", (F.col("_row") - F.col("_first")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -126,7 +126,8 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, groups: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` that name their component in ``groups``; all others of a component go.
 
-    Repeated rows (same id and text) leave one. Rows with a null id belong to no group and stay.
+    Repeated rows (same id and text) leave one. Rows with a null id belong to no group and stay. An id that
+    stands for several texts goes only if each of them is a near copy of a document with a smaller id.
     """
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_other")).distinct()
-    return docs.join(others, docs[id_col] == F.col("_other"), "left_anti").dropDuplicates([id_col, text_col])
+    others = groups.groupBy(F.col("doc_id").alias("_other")).agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("_copied")).where("_copied")
+    return docs.join(others, docs[id_col] == others["_other"], "left_anti").dropDuplicates([id_col, text_col])
