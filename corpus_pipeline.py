@@ -4,6 +4,9 @@
 predecessor kept and returns a DataFrame; all but the last return the columns of ``documents``. ``run``
 stores each stage's result and gives it to the next, so a lost executor never repeats earlier stages.
 
+Null and empty texts are never toxic, leaked or secret; being alike, they count as near copies of one another. Rows with a null id pass
+every stage. Repeated rows leave one. Further columns are kept under any name, and empty tables give empty results.
+
 1. ``toxicity`` drops documents that the toxicity network rejects.
 2. ``near_duplicates`` leaves one document of each group of near copies.
 3. ``decontamination`` drops documents that hold passages of the benchmark.
