@@ -12,7 +12,7 @@ SQL = reference_sql()
 # file id that still differ, so which one is current is not determined there.
 CURRENT_ROW_JOBS = {
     "latest_report_versions", "death_rate_by_country", "age_in_years_profile", "polypharmacy_distribution",
-    "drug_reaction_signals", "top_reactions_per_drug", "reaction_cooccurrence",
+    "drug_reaction_signals", "pre_treatment_features", "top_reactions_per_drug", "reaction_cooccurrence",
 }
 
 

@@ -26,6 +26,12 @@ def parse_report_date(c) -> Column:
     return F.coalesce(full, month)
 
 
+def full_date(c) -> Column:
+    """The day that a ``yyyyMMdd`` text names, or null; months alone and impossible dates give null."""
+    c = as_col(c)
+    return F.when(c.rlike(FULL_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
+
+
 def date_outcome(c) -> Column:
     """Classify a date text as ``full``, ``month``, ``missing`` or ``invalid``."""
     c = as_col(c)

@@ -88,10 +88,52 @@ def drug_reaction_signals(cases: DataFrame, total_cases: int, min_cases: int = 3
     counts = joined.select(
         "brand", "term", a_.alias("a"), b_.alias("b"), c_.alias("c"), d_.cast("long").alias("d")
     )
+    return with_ratios(counts)
+
+
+def with_ratios(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``prr`` and ``ror`` from its columns ``a``, ``b``, ``c`` and ``d``; null where a ratio is not defined."""
     a, b, c, d = (F.col(x).cast("double") for x in "abcd")
     prr = F.when(F.col("c") != 0, (a / (a + b)) / (c / (c + d)))
     ror = F.when((F.col("b") != 0) & (F.col("c") != 0), (a * d) / (b * c))
-    return counts.select("brand", "term", "a", "b", "c", "d", prr.alias("prr"), ror.alias("ror"))
+    return counts.select("*", prr.alias("prr"), ror.alias("ror"))
+
+
+def signal_trend(cases: DataFrame, min_cases: int = 3) -> DataFrame:
+    """The ratios of ``drug_reaction_signals`` for each ``data_year`` apart.
+
+    ``cases(data_year, brands, terms)`` holds one row per case and year. All totals are counted per year and joined
+    to the pairs, of which few are left by then.
+    """
+    year = "data_year"
+    brands, terms = cases.select(year, F.explode("brands").alias("brand"), "terms"), cases.select(year, F.explode("terms").alias("term"))
+    pairs = brands.select(year, "brand", F.explode("terms").alias("term")).groupBy(year, "brand", "term").agg(F.count(F.lit(1)).alias("a")).where(F.col("a") >= min_cases)
+    of_brand, of_term, of_year = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)) for rows, keys, name in (
+        (brands, (year, "brand"), "_brand"), (terms, (year, "term"), "_term"), (cases, (year,), "_all"),
+    ))
+    joined = pairs.join(of_brand, on=[year, "brand"]).join(of_term, on=[year, "term"]).join(of_year, on=year)
+    b, c = F.col("_brand") - F.col("a"), F.col("_term") - F.col("a")
+    return with_ratios(joined.select(year, "brand", "term", "a", b.alias("b"), c.alias("c"), (F.col("_all") - F.col("a") - b - c).alias("d")))
+
+
+def drug_pair_death_risk(cases: DataFrame, min_cases: int = 5) -> DataFrame:
+    """Death rate of cases that list two brands together, beside the rates of cases that list only one of the two.
+
+    ``cases(brands, died)`` holds one row per case; pairs listed in fewer than ``min_cases`` cases are left out. A rate without cases is null.
+    """
+    cases_deaths = (F.count(F.lit(1)).alias("cases"), F.sum("died").cast("long").alias("deaths"))
+    firsts = cases.select(F.explode("brands").alias("brand_a"), "brands", "died")
+    pairs = firsts.select("brand_a", F.explode(F.filter("brands", lambda b: b > F.col("brand_a"))).alias("brand_b"), "died")
+    counted = pairs.groupBy("brand_a", "brand_b").agg(*cases_deaths).where(F.col("cases") >= min_cases)
+    single = firsts.groupBy("brand_a").agg(*cases_deaths)
+    for side in ("a", "b"):
+        counted = counted.join(single.toDF(f"brand_{side}", f"_cases_{side}", f"_deaths_{side}"), on=f"brand_{side}")
+
+    def alone(side: str) -> Column:
+        others = F.col(f"_cases_{side}") - F.col("cases")
+        return F.when(others > 0, (F.col(f"_deaths_{side}") - F.col("deaths")) / others).alias(f"rate_{side}")
+
+    return counted.select("brand_a", "brand_b", "cases", "deaths", (F.col("deaths") / F.col("cases")).alias("death_rate"), alone("a"), alone("b"))
 
 
 def top_reactions_per_drug(cases: DataFrame, k: int = 5) -> DataFrame:

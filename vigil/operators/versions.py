@@ -145,3 +145,16 @@ def current_values(
     if exclude_bad:
         picked = picked.where(~F.col("_bad"))
     return picked.select(cfg.id_col, *[F.col(f"_current.{name}").alias(name) for name in values])
+
+
+def pooled_sets(rows: DataFrame, keys: list, rank: Column, sets: dict, flags: dict | None = None) -> DataFrame:
+    """``(keys..., sets..., flags...)`` from the rows of each key that rank highest, pooled where several do.
+
+    ``sets`` maps names to list Columns, whose distinct entries are pooled, and ``flags`` maps names to numbers, of which the
+    largest counts. Repeated rows are collapsed before they move, so many copies cost no more than one.
+    """
+    flags, keys = flags or {}, [F.col(k) for k in keys]
+    pooled = [F.array_distinct(F.flatten(F.collect_set(c))).alias(name) for name, c in sets.items()]
+    per_rank = rows.groupBy(*keys, rank.alias("_rank")).agg(*pooled, *[F.max(c).alias(name) for name, c in flags.items()])
+    highest = per_rank.groupBy(*keys).agg(F.max_by(F.struct(*sets, *flags), "_rank").alias("_highest"))
+    return highest.select(*keys, "_highest.*")

@@ -21,10 +21,11 @@ from vigil.functions.numeric import round_half_even, text_number
 from vigil.functions.text import normal_code, unknown_to_null
 from vigil.operators import cohorts, components, model, nested, profiles, quality, signals, sketches, summaries
 from vigil.operators.cleaning import cardinality_filter, number_in_group, rank_in_group
+from vigil.operators.contradictions import case_contradictions as contradictory_cases
 from vigil.operators.profiles import attach_outcome as join_outcome
 from vigil.operators.profiles import feature_catalog as catalog_frame
 from vigil.operators.profiles import feature_values, value_text
-from vigil.operators.versions import current_cases, current_values
+from vigil.operators.versions import current_cases, current_values, pooled_sets, version_number
 from vigil.operators.versions import death_flag_revisions as flag_revisions
 from vigil.operators.versions import exact_duplicate_reports as identical_rows
 from vigil.operators.versions import latest_report_versions as latest_versions
@@ -438,6 +439,42 @@ def drug_reaction_signals(spark: SparkSession, root: str, min_cases: int = 3) ->
     return signals.drug_reaction_signals(cases, total, min_cases)
 
 
+def signal_trend_by_year(spark: SparkSession, root: str, min_cases: int = 3) -> DataFrame:
+    """PRR and ROR of each brand and reaction-term pair per data year, to see when a signal appears.
+
+    A year's cases are those delivered in it, each by its highest version of that year; bad cases of any year are left out.
+    """
+    data = CaseData(spark, root)
+    rows = profiles.exclude_bad_cases(data.reports_with_arrival.where("data_year is not null"), data.profiler.bad_ids, CFG)
+    version = version_number(CFG.version_col)
+    rank = F.struct(version.isNotNull(), F.coalesce(version, F.lit(0)))
+    cases = pooled_sets(rows, ["data_year", ID], rank, {"brands": signals.brand_set(CFG), "terms": signals.term_set(CFG)})
+    return signals.signal_trend(store.stored(cases, store.run_folder(spark, "signal_trend")), min_cases)
+
+
+def drug_pair_death_risk(spark: SparkSession, root: str, min_cases: int = 5) -> DataFrame:
+    """Death rate of current cases listing two brands together, beside that of cases listing only one of them."""
+    data = CaseData(spark, root)
+    rows = profiles.exclude_bad_cases(data.reports_with_arrival, data.profiler.bad_ids, CFG)
+    cases = pooled_sets(rows, [ID], case_store.row_rank(CFG), {"brands": signals.brand_set(CFG)}, {"died": signals.death_flag(CFG)})
+    return signals.drug_pair_death_risk(store.stored(cases, store.run_folder(spark, "drug_pairs")), min_cases)
+
+
+def case_contradictions(spark: SparkSession, root: str) -> DataFrame:
+    """Every case that contradicts itself, with the reasons and the number of rows that show them.
+
+    The result is stored. Given to ``Profiler`` as the table ``badcases``, it keeps all these cases out of the profiles.
+    """
+    return store.stored(contradictory_cases(CaseData(spark, root).reports, CFG), store.run_folder(spark, "case_contradictions"))
+
+
+def pre_treatment_features(spark: SparkSession, root: str) -> DataFrame:
+    """The modelling table: what was known of each current case before treatment, and whether the patient died; stored."""
+    data = CaseData(spark, root)
+    current = profiles.exclude_bad_cases(case_store.pick_current(data.reports_with_arrival.drop("data_year"), CFG), data.profiler.bad_ids, CFG)
+    return store.stored(model.pre_treatment_features(current, CFG), store.run_folder(spark, "pre_treatment_features"))
+
+
 def top_reactions_per_drug(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The k reaction terms most often reported with each brand."""
     return signals.top_reactions_per_drug(_brand_term_cases(spark, root), k)
