@@ -13,6 +13,7 @@ SQL = reference_sql()
 CURRENT_ROW_JOBS = {
     "latest_report_versions", "death_rate_by_country", "age_in_years_profile", "polypharmacy_distribution",
     "drug_reaction_signals", "pre_treatment_features", "top_reactions_per_drug", "reaction_cooccurrence",
+    "prior_brand_risk", "possible_duplicate_cases",
 }
 
 

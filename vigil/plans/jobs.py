@@ -19,7 +19,7 @@ from vigil.functions.dates import parse_report_date
 from vigil.functions.keys import child_key
 from vigil.functions.numeric import round_half_even, text_number
 from vigil.functions.text import normal_code, unknown_to_null
-from vigil.operators import cohorts, components, model, nested, profiles, quality, signals, sketches, summaries
+from vigil.operators import brand_history, brand_names, cohorts, components, model, nested, outliers, profiles, quality, signals, similar_cases, sketches, summaries
 from vigil.operators.cleaning import cardinality_filter, number_in_group, rank_in_group
 from vigil.operators.contradictions import case_contradictions as contradictory_cases
 from vigil.operators.profiles import attach_outcome as join_outcome
@@ -29,11 +29,11 @@ from vigil.operators.versions import current_cases, current_values, pooled_sets,
 from vigil.operators.versions import death_flag_revisions as flag_revisions
 from vigil.operators.versions import exact_duplicate_reports as identical_rows
 from vigil.operators.versions import latest_report_versions as latest_versions
-from vigil.plans.case_tables import flat_drugs, flat_reactions
+from vigil.plans.case_tables import UnrankedTables, flat_drugs, flat_reactions
 from vigil.plans.case_tables import patients_table as patients_table_of
 from vigil.plans import case_store, loads
 from vigil.plans.context import CaseData
-from vigil.sources import documents, store
+from vigil.sources import documents, field_catalog, store
 from vigil.sources.tables import year_scan as scan_year
 
 CFG = DEFAULT_CONFIG
@@ -470,9 +470,49 @@ def case_contradictions(spark: SparkSession, root: str) -> DataFrame:
 
 def pre_treatment_features(spark: SparkSession, root: str) -> DataFrame:
     """The modelling table: what was known of each current case before treatment, and whether the patient died; stored."""
+    return store.stored(model.pre_treatment_features(_consistent_cases(spark, root), CFG), store.run_folder(spark, "pre_treatment_features"))
+
+
+def _consistent_cases(spark, root):
+    """The current row of every case without a contradictory drug in any of its rows."""
     data = CaseData(spark, root)
-    current = profiles.exclude_bad_cases(case_store.pick_current(data.reports_with_arrival.drop("data_year"), CFG), data.profiler.bad_ids, CFG)
-    return store.stored(model.pre_treatment_features(current, CFG), store.run_folder(spark, "pre_treatment_features"))
+    current = case_store.pick_current(data.reports_with_arrival.drop("data_year"), CFG)
+    return profiles.exclude_bad_cases(current, data.profiler.bad_ids, CFG)
+
+
+def death_rate_outliers(spark: SparkSession, root: str, min_cases: int = 50, min_z: float = 3.0) -> DataFrame:
+    """The values of all features whose cases die far more or less often than all cases do."""
+    current = store.stored(_consistent_cases(spark, root).drop("arrived_at"), store.run_folder(spark, "death_rate_outliers"))
+    return outliers.death_rate_outliers(UnrankedTables(current, CFG), min_cases, min_z, CFG)
+
+
+def missing_drug_brands(spark: SparkSession, root: str) -> DataFrame:
+    """The brand behind each reported product name, for drugs that came without one.
+
+    The drugs table is stored with these brands filled in, as ``drugs`` beside the ``names`` returned here.
+    """
+    data, folder = CaseData(spark, root), store.run_folder(spark, "missing_drug_brands")
+    names = store.stored(brand_names.missing_drug_brands(brand_names.named_drugs(data.reports, CFG), CFG), f"{folder}/names")
+    store.write_parquet(brand_names.fill_brands(data.tables.drugs, names, CFG), f"{folder}/drugs")
+    return names
+
+
+def prior_brand_risk(spark: SparkSession, root: str) -> DataFrame:
+    """For each current case and brand, the cases and deaths known of the brand when the case was first reported."""
+    rows, folder = CaseData(spark, root).reports_with_arrival.drop("data_year"), store.run_folder(spark, "prior_brand_risk")
+    states = store.stored(brand_history.case_states(rows, case_store.row_rank(CFG), CFG), f"{folder}/states")
+    cases = _consistent_cases(spark, root).select(ID, signals.brand_set(CFG).alias("brands"))
+    return brand_history.prior_brand_risk(cases, states, CFG)
+
+
+def possible_duplicate_cases(spark: SparkSession, root: str, min_shared: int = 3, min_percent: int = 50) -> DataFrame:
+    """Pairs of cases that share most brands and reactions, and whether their senders declare them duplicates."""
+    data, folder = CaseData(spark, root), store.run_folder(spark, "possible_duplicates")
+    current = case_store.pick_current(data.reports_with_arrival.drop("data_year"), CFG)
+    cases = store.stored(similar_cases.comparable_cases(current, CFG), f"{folder}/cases")
+    pairs = similar_cases.similar_cases(cases, min_shared, min_percent)
+    groups = components.duplicate_case_groups(data.reports, f"{folder}/groups", CFG).select(ID, "group_id")
+    return similar_cases.mark_declared(pairs, groups)
 
 
 def top_reactions_per_drug(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -537,6 +577,13 @@ def json_scan(spark: SparkSession, root: str, mode: str = "PERMISSIVE") -> DataF
     return rows.select("file_id", ID, "occurcountry", "receivedate")
 
 
+def raw_field_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every field in the newest raw documents with its types, and whether the stored reports have it."""
+    data = CaseData(spark, root)
+    elements = documents.document_elements(documents.split_documents(data.raw_exports))
+    return field_catalog.field_catalog(elements, data.reports.drop(CFG.file_col).schema)
+
+
 def raw_json_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Validate the raw documents, quarantine bad files and elements, store the good reports."""
     return loads.ingest_documents(spark, CaseData(spark, root).raw_exports, store.run_folder(spark, "raw_json_ingest"), CFG)
