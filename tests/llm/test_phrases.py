@@ -50,8 +50,8 @@ def test_border_failures_are_mended(spark, monkeypatch):
     rows += [(None, "x x x x x x x x x x x x x"), ("xx", None), ("xx", ""), ("zz", " . "), (None, "one two three four. " * 12)]
     docs = spark.createDataFrame(rows, "lang string, text string").selectExpr("*", "1 as n", "2 as size", "3 as phrase", "4 as rank")
     passes = []
-    plain = phrases.count_phrases
-    monkeypatch.setattr(phrases, "count_phrases", lambda *a: passes.append(a) or plain(*a))
+    plain = phrases.map_languages
+    monkeypatch.setattr(phrases, "map_languages", lambda *a: passes.append(a) or plain(*a))
     found = phrases.mine_phrases(docs, max_words=4, top=30, sample_share=0.0).collect()
     assert sorted(map(tuple, found)) == plain_phrases(rows, max_words=4, top=30)
     assert len(passes) == 5

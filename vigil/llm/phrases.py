@@ -9,12 +9,15 @@ further pass then counts what the larger set of proposals adds, and so on until
 The proposals travel as a bit table of fixed size. Places that phrases share by chance only make a pass count
 more than it must. The table needs no room for the border: a task takes a phrase when both shorter ones are marked.
 Each task adds up the phrases of some megabytes of text before it hands them on.
+
+Most phrases of the border are rare. So the sample and the first full pass count numbers that stand for phrases, and only
+what may be frequent by these is counted by its words, in the same pass that counts the first missed phrases.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,7 @@ _SEED = 42
 _ROWS_AT_ONCE = 100_000
 _STOPS = bytes.maketrans(b",;:!?\n\v\f\r\t", b"." * 9 + b" ")
 _COUNTS = "lang string, phrase string, n long"
+_CODES = "code long, n long"
 
 
 def words_of(texts: list[bytes]) -> pa.Array:
@@ -51,13 +55,13 @@ def _turn(codes: np.ndarray) -> np.ndarray:
     return (codes << np.uint64(17)) | (codes >> np.uint64(47))
 
 
-def phrase_place(lang: str, phrase: str, bits: int) -> Column:
-    """A phrase's place in a table of ``bits`` bits, as ``marked`` computes it."""
+def phrase_code(lang: str, phrase: str) -> Column:
+    """The number that stands for a phrase, as in ``candidates``."""
 
     def add(code: Column, word: Column) -> Column:
         return F.shiftleft(code, 17).bitwiseOR(F.shiftrightunsigned(code, 47)).bitwiseXOR(F.xxhash64(word))
 
-    return F.aggregate(F.split(phrase, " ", -1), F.xxhash64(lang), add).bitwiseAND(F.lit(bits - 1))
+    return F.aggregate(F.split(phrase, " ", -1), F.xxhash64(lang), add)
 
 
 def marked(table: np.ndarray | None, codes: np.ndarray) -> np.ndarray:
@@ -83,42 +87,35 @@ def distinct_phrases(ids: np.ndarray, starts: np.ndarray, size: int, vocabulary:
     return starts[order[edges]], np.diff(edges, append=len(keys))
 
 
-def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None = None, counted: np.ndarray | None = None) -> DataFrame:
-    """``(lang, phrase, n, size)``: occurrences of phrases of up to ``max_words`` words in ``docs(lang, text)``.
+def candidates(lang: str, texts: list[bytes], max_words: int, proposed: np.ndarray | None, counted: np.ndarray | None) -> Iterator[tuple]:
+    """``(size, words, ids, codes, new, old)`` of the phrases in ``texts``, for each size up to ``max_words``.
 
-    With a table ``proposed``, longer phrases count only if both phrases one word shorter within them are marked.
-    Phrases for which that held in the table ``counted`` are left out, single words too. The empty
-    phrase of size 0 stands for all words.
+    A phrase begins at each place of ``ids``, which are numbers of ``words``, and has its code there. ``new`` marks the phrases whose
+    two parts, one word shorter, are both in the table ``proposed``, ``old`` those for which that held in ``counted`` already.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((proposed, counted))
+    words = words_of(texts).dictionary_encode()
+    names, ids = words.dictionary, np.asarray(words.indices).astype(np.int64)
+    word_codes = np.fromiter((xxhash.xxh64_intdigest(w, _SEED) for w in names.to_pylist()), np.uint64, len(names))
+    is_word = ids != names.index(b".").as_py()
+    whole, codes = is_word, np.full(len(ids) + 1, xxhash.xxh64_intdigest(lang, _SEED), np.uint64)
 
-    def phrases(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
-        proposed, counted = tables.value
-        words = words_of(texts).dictionary_encode()
-        names, ids = words.dictionary, np.asarray(words.indices).astype(np.int64)
-        word_codes = np.fromiter((xxhash.xxh64_intdigest(w, _SEED) for w in names.to_pylist()), np.uint64, len(names))
-        is_word = ids != names.index(b".").as_py()
-        whole, codes = is_word, np.full(len(ids) + 1, xxhash.xxh64_intdigest(lang, _SEED), np.uint64)
-        if counted is None:
-            yield record(_COUNTS, [lang], [""], [int(whole.sum())])
-        for size in range(1, max_words + 1):
-            if size == 1:
-                taken = whole if counted is None else np.zeros(len(ids), bool)
-            else:
-                whole = whole[:-1] & is_word[size - 1 :]
-                inside = marked(proposed, codes)
-                taken = whole & inside[:-1] & inside[1:]
-                if counted is not None:
-                    before = marked(counted, codes)
-                    taken &= ~(before[:-1] & before[1:])
-            codes = _turn(codes[:-1]) ^ word_codes[ids[size - 1 :]]
-            starts, counts = distinct_phrases(ids, np.flatnonzero(taken), size, len(names))
-            for at in range(0, len(starts), _ROWS_AT_ONCE):
-                some, n = starts[at : at + _ROWS_AT_ONCE], counts[at : at + _ROWS_AT_ONCE]
-                text = pc.binary_join_element_wise(*(names.take(pa.array(ids[some + k])) for k in range(size)), pa.scalar(b" ", pa.large_binary()))
-                yield record(_COUNTS, pa.array([lang] * len(some), pa.string()), text.cast(pa.binary()).cast(pa.string()), n.astype(np.int64))
+    def within(table: np.ndarray | None) -> np.ndarray:
+        inside = marked(table, codes)
+        return whole & inside[:-1] & inside[1:]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for size in range(1, max_words + 1):
+        if size > 1:
+            whole = whole[:-1] & is_word[size - 1 :]
+        now = whole if size == 1 else within(proposed)
+        old = np.zeros(len(whole), bool) if counted is None else whole if size == 1 else within(counted)
+        codes = _turn(codes[:-1]) ^ word_codes[ids[size - 1 :]]
+        yield size, names, ids, codes, now & ~old, old
+
+
+def map_languages(docs: DataFrame, work: Callable[[str, list[bytes]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Call ``work`` with some megabytes of texts of one language at a time, for all of ``docs(lang, text)``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
         for batch in batches:
             for part in slices(batch, "text"):
@@ -127,22 +124,62 @@ def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray | None =
                     size += len(text or b"")
                 if size >= BYTES_AT_ONCE:
                     for lang in list(held):
-                        yield from phrases(lang, held.pop(lang))
+                        yield from work(lang, held.pop(lang))
                     size = 0
         for lang in list(held):
-            yield from phrases(lang, held.pop(lang))
+            yield from work(lang, held.pop(lang))
+
+    return docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+
+
+def count_codes(docs: DataFrame, max_words: int, proposed: np.ndarray | None = None) -> DataFrame:
+    """``(code, n)``: occurrences of phrases of up to ``max_words`` words in ``docs(lang, text)``, by the code that stands for them.
+
+    With a table ``proposed``, longer phrases count only if both phrases one word shorter within them are marked. Phrases that
+    share a code by chance count together, so no count is too low.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(proposed)
+
+    def work(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, codes, new, _ in candidates(lang, texts, max_words, table.value, None):
+            found, counts = np.unique(codes[new], return_counts=True)
+            for at in range(0, len(found), _ROWS_AT_ONCE):
+                yield record(_CODES, found[at : at + _ROWS_AT_ONCE].view(np.int64), counts[at : at + _ROWS_AT_ONCE].astype(np.int64))
+
+    return map_languages(docs, work, _CODES).repartition("code").groupBy("code").agg(F.sum("n").alias("n"))
+
+
+def count_phrases(docs: DataFrame, max_words: int, proposed: np.ndarray, counted: np.ndarray, with_counted: bool) -> DataFrame:
+    """``(lang, phrase, n, size)``: occurrences of the phrases that ``proposed`` adds to those of ``counted`` (see ``candidates``).
+
+    ``with_counted`` adds the phrases of ``counted`` that are marked in ``proposed`` themselves, and for each language all
+    words together, as the empty phrase of size 0.
+    """
+    tables = docs.sparkSession.sparkContext.broadcast((proposed, counted))
+
+    def work(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+        proposed, counted = tables.value
+        for size, names, ids, codes, taken, old in candidates(lang, texts, max_words, proposed, counted):
+            if with_counted:
+                taken |= old & marked(proposed, codes)
+                if size == 1:
+                    yield record(_COUNTS, [lang], [""], [int(old.sum())])
+            starts, counts = distinct_phrases(ids, np.flatnonzero(taken), size, len(names))
+            for at in range(0, len(starts), _ROWS_AT_ONCE):
+                some, n = starts[at : at + _ROWS_AT_ONCE], counts[at : at + _ROWS_AT_ONCE]
+                text = pc.binary_join_element_wise(*(names.take(pa.array(ids[some + k])) for k in range(size)), pa.scalar(b" ", pa.large_binary()))
+                yield record(_COUNTS, pa.array([lang] * len(some), pa.string()), text.cast(pa.binary()).cast(pa.string()), n.astype(np.int64))
 
-    counts = docs.select("lang", F.col("text").cast("binary").alias("text")).mapInArrow(count, _COUNTS)
     # Tasks have added up their phrases, so rows go to their places before Spark adds up the rest.
-    summed = counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    summed = map_languages(docs, work, _COUNTS).repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return summed.withColumn("size", F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ", -1))))
 
 
-def mark_phrases(phrases: DataFrame, table: np.ndarray) -> np.ndarray:
-    """``table`` with the places of ``phrases`` marked as well."""
-    place = phrase_place("lang", "phrase", 64 * len(table))
+def mark_places(codes: DataFrame, table: np.ndarray) -> np.ndarray:
+    """``table`` with the places of all ``codes(code)`` marked as well."""
+    place = F.col("code").bitwiseAND(F.lit(64 * len(table) - 1))
     bit = F.expr("shiftleft(1L, cast(place % 64 as int))")
-    marks = phrases.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    marks = codes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = table.copy()
     table[np.asarray(marks["at"])] |= np.asarray(marks["bits"]).view(np.uint64)
     return table
@@ -155,12 +192,14 @@ def frequent_phrases(docs: DataFrame, max_words: int, min_count: int, sample_sha
     number of passes over the texts, never the result.
     """
     folder = run_folder(docs.sparkSession, "phrases")
-    sample = count_phrases(docs.sample(sample_share, seed=_SEED), max_words - 1).where((F.col("phrase") != "") & (F.col("n") >= max(2, int(min_count * sample_share / 2))))
-    proposed, counted, found = mark_phrases(sample, np.zeros(filter_bits // 64, np.uint64)), None, []
+    sample = count_codes(docs.sample(sample_share, seed=_SEED), max_words - 1).where(F.col("n") >= max(2, int(min_count * sample_share / 2)))
+    counted = mark_places(sample, np.zeros(filter_bits // 64, np.uint64))
+    proposed, found = mark_places(count_codes(docs, max_words, counted).where(F.col("n") >= min_count), counted), []
     while not found or (proposed != counted).any():
-        passed = count_phrases(docs, max_words, proposed, counted).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
+        passed = count_phrases(docs, max_words, proposed, counted, not found).where((F.col("n") >= min_count) | (F.col("phrase") == ""))
         found.append(stored(passed, f"{folder}/pass-{len(found)}"))
-        counted, proposed = proposed, mark_phrases(found[-1].where(F.col("size").between(1, max_words - 1)), proposed)
+        shorter = found[-1].where(F.col("size").between(1, max_words - 1)).select(phrase_code("lang", "phrase").alias("code"))
+        counted, proposed = proposed, mark_places(shorter, proposed)
     return docs.sparkSession.read.schema(found[0].schema).parquet(*(f"{folder}/pass-{k}" for k in range(len(found))))
 
 
