@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from vigil.operators.versions import exact_duplicate_reports, with_arrival
+from vigil.operators import model
+from vigil.operators.versions import current_values, exact_duplicate_reports, with_arrival
 from vigil.plans import case_store, jobs
 from vigil.sources.tables import read_manifest, read_reports
 
@@ -19,3 +20,13 @@ def _moved(df):
 def test_lists_are_reduced_before_rows_are_sorted(spark, sf001):
     sorted_rows = _moved(jobs.polypharmacy_distribution(spark, sf001))
     assert sorted_rows and all(" AS _values" in columns for columns in sorted_rows)
+
+
+def test_copies_are_found_without_grouping_whole_rows(spark):
+    """Made-up rows that differ only in which nested value is null, and one real copy."""
+    schema = "safetyreportid string, file_id long, safetyreportversion string, patient struct<a: string, drug: array<struct<x: string, y: string>>>"
+    patients = [None, (None, None), (None, []), (None, [None]), (None, [(None, None)]), (None, [("v", None)]), (None, [(None, "v")]), ("v", None), ("null", None)]
+    rows = [("1", 1, None, p) for p in patients] + [("1", 1, None, (None, [("v", None)])), ("1", 2, None, None)]
+    copies = exact_duplicate_reports(spark.createDataFrame(rows, schema))
+    assert [tuple(r) for r in copies.collect()] == [("1", 1, None, 2)]
+    assert not re.search(r"HashAggregate\(keys=\[[^\n]*patient", copies._jdf.queryExecution().executedPlan().toString())
