@@ -22,6 +22,20 @@ def test_lists_are_reduced_before_rows_are_sorted(spark, sf001):
     assert sorted_rows and all(" AS _values" in columns for columns in sorted_rows)
 
 
+def test_picked_values_are_those_of_the_current_rows(spark, sf001, odd, scratch):
+    """Beside stored reports, made-up rows tied in rank, of which only the content decides."""
+    values = {"country": F.col("occurcountry"), "drugs": F.size("patient.drug")}
+    for number, root in enumerate((sf001, odd)):
+        rows = with_arrival(read_reports(spark, root), read_manifest(spark, root)).drop("data_year")
+        expected = case_store.pick_current(rows).select("safetyreportid", *[v.alias(n) for n, v in values.items()])
+        found = case_store.pick_current_values(rows, values, f"{scratch}/{number}")
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    tied = [(case, 1, "1", datetime(2020, 1, 1), a, b) for case in ("1", None) for a, b in (("x", None), (None, "x"), ("x", "w"))]
+    rows = spark.createDataFrame(tied, "safetyreportid string, file_id long, safetyreportversion string, arrived_at timestamp, a string, b string")
+    found = case_store.pick_current_values(rows, {"a": F.col("a"), "b": F.col("b")}, f"{scratch}/tied")
+    assert {tuple(r) for r in found.collect()} == {("1", "x", "w"), (None, "x", "w")}
+
+
 def test_copies_are_found_without_grouping_whole_rows(spark):
     """Made-up rows that differ only in which nested value is null, and one real copy."""
     schema = "safetyreportid string, file_id long, safetyreportversion string, patient struct<a: string, drug: array<struct<x: string, y: string>>>"
