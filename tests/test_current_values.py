@@ -44,3 +44,9 @@ def test_copies_are_found_without_grouping_whole_rows(spark):
     copies = exact_duplicate_reports(spark.createDataFrame(rows, schema))
     assert [tuple(r) for r in copies.collect()] == [("1", 1, None, 2)]
     assert not re.search(r"HashAggregate\(keys=\[[^\n]*patient", copies._jdf.queryExecution().executedPlan().toString())
+
+
+def test_the_death_model_reads_narrow_rows(spark, sf001):
+    cases = current_values(jobs.CaseData(spark, sf001).reports_with_arrival, model.model_values())
+    sorted_rows = _moved(cases)
+    assert sorted_rows and all(" AS _values" in columns for columns in sorted_rows)
