@@ -50,3 +50,9 @@ def test_the_death_model_reads_narrow_rows(spark, sf001):
     cases = current_values(jobs.CaseData(spark, sf001).reports_with_arrival, model.model_values())
     sorted_rows = _moved(cases)
     assert sorted_rows and all(" AS _values" in columns for columns in sorted_rows)
+
+
+def test_the_death_model_gets_the_values_of_current_cases(spark, sf001):
+    data = jobs.CaseData(spark, sf001)
+    expected = data.current.select("safetyreportid", *[v.alias(n) for n, v in model.model_values().items()])
+    assert current_values(data.reports_with_arrival, model.model_values()).exceptAll(expected).isEmpty() and data.current.count() == expected.count()
