@@ -43,6 +43,17 @@ def test_counting_per_report_moves_no_multiplied_rows(spark, sf001):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
+def test_drugs_are_not_moved_once_for_each_feature(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profiler = jobs.CaseData(spark, sf001).profiler
+        plan = _plan(profiler.long("drugs", profiler.features()["drugs"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Drugs, patients and bad ids by report id, then the counts by value.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
 def test_plain_projections_of_drugs_move_no_rows(spark, sf001):
     for job in (jobs.array_length, jobs.first_element_job, jobs.unknown_to_null_job, jobs.flatten_nested, jobs.drop_optional, jobs.cardinality_filter_job):
         assert "Exchange" not in _plan(job(spark, sf001))
