@@ -2,7 +2,7 @@
 
 Two tables keep the state, each with a folder ``epoch=N`` for every micro-batch:
 
-* ``cases`` holds the rows that became current in that micro-batch and the rows they replaced, in ranges of case ids
+* ``cases`` holds each delivered case's newest row of that micro-batch, in ranges of case ids
 * ``changes`` holds what these rows added to the profiles and took from them
 
 A micro-batch reads only the ranges of ``cases`` that its own cases fall into, so its cost follows the size of the delivery.
@@ -12,7 +12,8 @@ fixed order, so neither the order of the files nor their split into micro-batche
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +28,22 @@ PROFILE = "entity string, feature string, value string, cases long, deaths long"
 
 
 def newest_rows(rows: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``(id, current)``: the rank and content of the row that counts for each case of ``rows``."""
-    content = F.struct(*[F.col(f"`{c}`") for c in rows.columns])
-    return rows.groupBy(cfg.id_col).agg(F.max(F.struct(row_rank(cfg).alias("rank"), content.alias("row"))).alias("current"))
+    """``(id_range, id, current)``: the rank and content of the row that counts for each case of ``rows``.
+
+    ``rows`` have their id range. Each range stays in one task, so that it can be stored without moving its rows again.
+    """
+    content = F.struct(*[F.col(f"`{c}`") for c in rows.columns if c != RANGE])
+    return rows.repartition(RANGE).groupBy(RANGE, cfg.id_col).agg(F.max(F.struct(row_rank(cfg).alias("rank"), content.alias("row"))).alias("current"))
 
 
-def replaced_rows(delivered: DataFrame, earlier: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The ``delivered`` rows that become current, with the row of ``earlier`` that each replaces (null for a new case)."""
+def outranked_rows(delivered: DataFrame, earlier: DataFrame, cfg: CaseConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``(outranked)`` for each case in both tables: the lesser of its ``delivered`` row and its greatest ``earlier`` one.
+
+    This is the row to take back once the delivered row has been added: the one it replaces, or itself if it is no newer.
+    """
     key = [RANGE, cfg.id_col]
-    known = earlier.join(delivered.select(*key), on=key, how="left_semi").groupBy(*key).agg(F.max("current").alias("replaced"))
-    return delivered.join(known, on=key, how="left").where(F.col("replaced").isNull() | (F.col("current") > F.col("replaced")))
+    known = earlier.join(delivered.select(*key), on=key, how="left_semi").groupBy(*key).agg(F.max("current").alias("known"))
+    return delivered.join(known, on=key).select(F.least("current", "known").alias("outranked"))
 
 
 def current_profiles(
@@ -50,20 +57,17 @@ def current_profiles(
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         rows = with_arrival(batch.where(F.col(cfg.id_col).isNotNull()), manifest, cfg).drop("data_year")
-        delivered = newest_rows(rows, cfg).withColumn(RANGE, id_range(ids_per_range, cfg)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ranges = [row[RANGE] for row in delivered.select(RANGE).distinct().collect()]
-            stored_cases = read_or_empty(spark, f"{folder}/cases", delivered.withColumn("epoch", F.lit(0)).schema)
-            earlier = stored_cases.where((F.col("epoch") < epoch_id) & F.col(RANGE).isin(ranges))
-            changed = replaced_rows(delivered, earlier, cfg)
-            store.write_parquet(changed.hint("rebalance", RANGE), f"{folder}/cases/epoch={epoch_id}", partition_by=RANGE)
-        finally:
-            delivered.unpersist()
-        written = spark.read.schema(changed.schema).parquet(f"{folder}/cases/epoch={epoch_id}")
-        added = written.select("current.row.*", F.lit(1).alias(WEIGHT))
-        taken = written.where(F.col("replaced").isNotNull()).select("replaced.row.*", F.lit(-1).alias(WEIGHT))
-        changes = profile_changes(added.unionByName(taken).drop("arrived_at"), cfg)
-        store.write_parquet(changes, f"{folder}/changes/epoch={epoch_id}")
+        newest, path = newest_rows(rows.withColumn(RANGE, id_range(ids_per_range, cfg)), cfg), f"{folder}/cases/epoch={epoch_id}"
+        store.write_parquet(newest, path, partition_by=RANGE)
+        delivered = spark.read.schema(newest.schema).parquet(path)
+        changes = delivered.select("current.row.*", F.lit(1).alias(WEIGHT))
+        ranges = [row[RANGE] for row in delivered.select(RANGE).distinct().collect()]
+        stored_cases = read_or_empty(spark, f"{folder}/cases", newest.withColumn("epoch", F.lit(0)).schema)
+        earlier = stored_cases.where((F.col("epoch") < epoch_id) & F.col(RANGE).isin(ranges))
+        if not earlier.isEmpty():
+            outranked = store.stored(outranked_rows(delivered, earlier, cfg), f"{folder}/outranked/{uuid.uuid4().hex}")
+            changes = changes.unionByName(outranked.select("outranked.row.*", F.lit(-1).alias(WEIGHT)))
+        store.write_parquet(profile_changes(changes.drop("arrived_at"), cfg), f"{folder}/changes/epoch={epoch_id}")
 
     run_to_end(reports.writeStream.foreachBatch(update), checkpoint)
     store.write_parquet(add_profiles(read_or_empty(spark, f"{folder}/changes", PROFILE)), f"{folder}/profiles")
