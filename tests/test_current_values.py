@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from vigil.operators import model
+from vigil.operators import model, signals
 from vigil.operators.versions import current_values, exact_duplicate_reports, with_arrival
 from vigil.plans import case_store, jobs
 from vigil.sources.tables import read_manifest, read_reports
@@ -56,3 +56,9 @@ def test_the_death_model_gets_the_values_of_current_cases(spark, sf001):
     data = jobs.CaseData(spark, sf001)
     expected = data.current.select("safetyreportid", *[v.alias(n) for n, v in model.model_values().items()])
     assert current_values(data.reports_with_arrival, model.model_values()).exceptAll(expected).isEmpty() and data.current.count() == expected.count()
+
+
+def test_prior_brand_risk_builds_no_whole_current_rows(spark, sf001, monkeypatch):
+    expected = jobs._consistent_cases(spark, sf001).select(F.size(F.array_distinct(signals.brand_set())).alias("n")).agg(F.sum("n")).first()[0]
+    monkeypatch.setattr(jobs, "_consistent_cases", None)
+    assert jobs.prior_brand_risk(spark, sf001).count() == expected
