@@ -7,8 +7,8 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from vigil.operators.profiles import Profiler
-from vigil.plans import jobs
-from vigil.plans.case_tables import build_case_tables
+from vigil.plans import jobs, loads
+from vigil.plans.case_tables import DealtTables, build_case_tables
 from vigil.sources import store
 from vigil.sources.tables import read_reports
 from vigil.streaming import ingest
@@ -27,6 +27,24 @@ def test_buckets_join_without_moving_rows(spark, sf001, scratch):
     assert cases.count() == jobs.exclude_bad_cases(spark, sf001).select("safetyreportid").distinct().count()
 
 
+def test_rows_of_tables_in_buckets_move_once(spark, sf001):
+    reports = read_reports(spark, sf001)
+    dealt, whole = DealtTables(reports, 3).as_dict(), build_case_tables(reports).as_dict()
+    for name, table in dealt.items():
+        assert table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert table.columns == whole[name].columns and table.exceptAll(whole[name]).isEmpty() and table.count() == whole[name].count()
+
+
+def test_profiles_move_no_rows_of_the_tables_they_are_built_from(spark, sf001, scratch):
+    tables = loads.bucketed_reload(read_reports(spark, sf001), scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = Profiler(tables).all_profiles()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(feature" in plan and "hashpartitioning(safetyreportid" not in plan and "hashpartitioning(_id" not in plan
+
+
 def test_merge_keeps_its_table_and_the_highest_version(spark, sf001, scratch):
     files = lambda: sorted((str(p), p.stat().st_mtime_ns) for p in Path(scratch, "current").glob("*.parquet"))
     first = Counter(map(tuple, jobs.quarterly_merge(spark, sf001, scratch).collect()))
