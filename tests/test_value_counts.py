@@ -42,3 +42,9 @@ def test_rows_are_not_multiplied_by_feature_for_average_cases(spark):
     found = summaries.average_cases(_profiles(spark))
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r.feature: r.mean_cases for r in found.collect()} == {"occurcountry": 1.0, "seriousnessdeath": 2.0, "brand_name": 1.0, "reactionmeddrapt": 1.0}
+
+
+def test_null_percentage_counts_by_column(spark):
+    found = summaries.null_percentage(_profiles(spark))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.feature: r.null_percent for r in found.collect()} == {"occurcountry": 33, "seriousnessdeath": 50, "brand_name": 33, "reactionmeddrapt": 33}
