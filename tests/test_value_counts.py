@@ -48,3 +48,9 @@ def test_null_percentage_counts_by_column(spark):
     found = summaries.null_percentage(_profiles(spark))
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r.feature: r.null_percent for r in found.collect()} == {"occurcountry": 33, "seriousnessdeath": 50, "brand_name": 33, "reactionmeddrapt": 33}
+
+
+def test_unique_values_counts_by_column(spark):
+    found = summaries.unique_values(_profiles(spark))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.feature: r.unique_values for r in found.collect()} == {"occurcountry": 3, "seriousnessdeath": 2, "brand_name": 3, "reactionmeddrapt": 3}
