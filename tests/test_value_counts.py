@@ -54,3 +54,9 @@ def test_unique_values_counts_by_column(spark):
     found = summaries.unique_values(_profiles(spark))
     assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r.feature: r.unique_values for r in found.collect()} == {"occurcountry": 3, "seriousnessdeath": 2, "brand_name": 3, "reactionmeddrapt": 3}
+
+
+def test_feature_summary_counts_by_column(spark):
+    found = summaries.feature_summary(_profiles(spark))
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.feature, r.unique_values, r.average_cases) for r in found.collect()} == {("occurcountry", 3, 1), ("seriousnessdeath", 2, 2), ("brand_name", 3, 1), ("reactionmeddrapt", 3, 1)}
